@@ -142,26 +142,31 @@ def _row_with_indicators(bar: Column, closes: Column, n_rows: Column) -> Column:
     return arrays.let(arrays.mean_and_std(arrays.tail(closes, BB_WINDOW)), build)
 
 
-def forecast_state(filled_rows: DataFrame, key: str | list[str] = "symbol", order: str = "date",
+def forecast_state(first_pass: DataFrame, key: str | list[str] = "symbol", order: str = "date",
                    depth: int = STATE_DEPTH) -> DataFrame:
     """Per key: the series length, its latest ``depth`` filled closes and its last full row.
 
-    ``filled_rows`` are second-pass indicator rows (indicators over filled
-    bars).  Only the trailing ``depth`` rows of each key are kept before the
-    grouping, and the grouping reuses the windows' partitioning.
+    ``first_pass`` holds ``indicators`` rows (filled bars).  The last row's
+    indicators are recomputed over the filled closes -- what a second
+    indicator pass would give -- from the same bounded close array the fold
+    extends, so no second window pass over the history is needed.  Only the
+    trailing ``depth`` rows of each key are kept before the grouping, and the
+    grouping reuses the windows' partitioning.
     """
     keys = _keys(key)
     w = by_symbol(keys, order)
     n_all = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    staged = filled_rows.withColumns({"_rn": F.row_number().over(w), "_n": n_all})
+    staged = first_pass.withColumns({"_rn": F.row_number().over(w), "_n": n_all})
     recent = staged.where(F.col("_rn") > F.col("_n") - F.lit(depth))
-    row = F.struct(*[F.col(c).alias(c) for c in ROW_COLUMNS])
+    bar = F.struct(*[F.col(c).alias(c) for c in ["date"] + BAR_VALUE_COLUMNS])
     g = recent.groupBy(*keys).agg(
         F.max("_n").alias("n_rows"),
         F.array_sort(F.collect_list(F.struct(F.col(order).alias("d"), F.col("close").alias("c")))).alias("_hist"),
-        F.max_by(row, F.col(order)).alias("last_row"),
+        F.max_by(bar, F.col(order)).alias("_bar"),
     )
-    return g.select(*keys, "n_rows", F.transform("_hist", lambda x: x["c"]).alias("closes"), "last_row")
+    g = g.select(*keys, "n_rows", F.transform("_hist", lambda x: x["c"]).alias("closes"), "_bar")
+    return g.select(*keys, "n_rows", "closes",
+                    _row_with_indicators(F.col("_bar"), F.col("closes"), F.col("n_rows")).alias("last_row"))
 
 
 def fold_forecast(state: DataFrame, models: DataFrame, days: int | str | Column = 7,
@@ -222,7 +227,7 @@ def forecast_recursive(first_pass: DataFrame, models: DataFrame, days: int | str
     """
     keys = _keys(key)
     filled = second_pass(first_pass, keys, order)
-    state = forecast_state(filled, keys, order)
+    state = forecast_state(first_pass, keys, order)
     predicted = fold_forecast(state, models, days, keys)
     history = filled.select(*keys, *ROW_COLUMNS).withColumn("predicted", F.lit(False))
     has_model = models.select(*keys).distinct()

@@ -19,6 +19,7 @@ from ohlcflow.operators import regression as R
 from ohlcflow.plans import common as C
 from ohlcflow.schemas import BAR_COLUMNS, BAR_VALUE_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
 from ohlcflow.sources import bars as B
+from ohlcflow.sources import storage as S
 from ohlcflow.sources.requests import period_rows, read_requests, requested_symbols
 
 SYMBOL = ["symbol"]
@@ -313,6 +314,12 @@ def synthetic_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recursive(spark: SparkSession, data_dir: str, days: int, supplied: bool = False) -> DataFrame:
     first, _, symbols = _features(spark, data_dir)
+    # The first pass feeds the model fit, the forecast state and the history
+    # rows; writing it once to reliable storage keeps it from being computed
+    # three times (its hash partitioning by symbol is kept).
+    S.shared_dir(spark)
+    first = first.checkpoint(eager=True)
+    symbols = first.select("symbol").distinct()
     if supplied:
         models = C.current_models(spark, data_dir).join(symbols, "symbol", "left_semi")
     else:

@@ -32,12 +32,13 @@ SYMBOL = ["symbol"]
 def model_table(first_pass: DataFrame, symbols: DataFrame) -> DataFrame:
     """Two rows per symbol: the same-day model with hold-out metrics, and the next-day model."""
     feats = C.model_features(first_pass, SYMBOL)
-    same = C.same_day_models(feats, SYMBOL, symbols)
+    solved = C.solve_both(first_pass, feats, SYMBOL)
+    same = C.same_day_from(solved, SYMBOL, symbols)
     metrics = R.regression_metrics(C.same_day_scores(feats, same, SYMBOL))
     same = same.join(metrics, "symbol", "left").select(
         "symbol", F.lit("same_day").alias("model"), "intercept", "coefficients", "feature_cols", "n_train",
         "rmse", "r2")
-    nxt = C.next_day_models(first_pass, SYMBOL, symbols).select(
+    nxt = C.next_day_from(solved, SYMBOL, symbols).select(
         "symbol", F.lit("next_day").alias("model"), "intercept", "coefficients", "feature_cols", "n_train",
         F.lit(None).cast("double").alias("rmse"), F.lit(None).cast("double").alias("r2"))
     return same.unionByName(nxt)
@@ -93,12 +94,16 @@ def full_analysis_frames(spark: SparkSession, data_dir: str, stage_dir: str | No
         first = first.repartition("request_id")
     keys = req.select(*REQUEST_KEY)
     feats = C.model_features(first, REQUEST_KEY)
-    same = _materialise(spark, C.same_day_models(feats, REQUEST_KEY, keys), stage("same_day_models"))
+    if stage_dir:
+        solved = C.solve_both(first, feats, REQUEST_KEY)
+        same = C.same_day_from(solved, REQUEST_KEY, keys)
+        nxt = C.next_day_from(solved, REQUEST_KEY, keys)
+    else:
+        same = C.same_day_models(feats, REQUEST_KEY, keys)
+        nxt = C.next_day_models(first, REQUEST_KEY, keys)
     scored = _materialise(spark, C.same_day_scores(feats, same, REQUEST_KEY), stage("same_day_scores"))
     metrics = R.regression_metrics(scored, REQUEST_KEY)
-    nxt = C.next_day_models(first, REQUEST_KEY, keys).join(
-        req.select("request_id", "forecast_days"), "request_id")
-    nxt = _materialise(spark, nxt, stage("next_day_models"))
+    nxt = nxt.join(req.select("request_id", "forecast_days"), "request_id")
     series = _materialise(spark, FC.forecast_recursive(first, nxt, "forecast_days", key=REQUEST_KEY),
                           stage("series"))
     last_close = series.where(~F.col("predicted")).groupBy(*REQUEST_KEY).agg(

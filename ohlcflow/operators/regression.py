@@ -1,4 +1,4 @@
-"""Per-key least-squares regression without a driver loop.
+"""Per-key least-squares regression without a loop on the Spark driver.
 
 A fit per symbol is two steps:
 
@@ -143,7 +143,7 @@ def solve_moments(moments: DataFrame, k: int = len(FEATURE_COLUMNS), keys: list[
     """Models (intercept, coefficients, n_train) from ``fit_moments`` output.
 
     The solve runs in ``mapInPandas`` on the executors over the moments table,
-    which holds one small row per key; nothing is collected to the driver.
+    which holds one small row per key; nothing is collected to the Spark driver.
     """
     keys = keys if keys is not None else ["symbol"]
     key_fields = [moments.schema[key] for key in keys]

@@ -19,6 +19,7 @@ from ohlcflow.operators import forecast as FC
 from ohlcflow.operators import indicators as I
 from ohlcflow.operators import regression as R
 from ohlcflow.plans import common as C
+from ohlcflow.plans.jobs import light_history_of
 from ohlcflow.schemas import BAR_COLUMNS, FEATURE_NAMES, INDICATOR_COLUMNS
 from ohlcflow.sources import storage as S
 from ohlcflow.sources.requests import period_rows
@@ -58,9 +59,14 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- requests
 
-def _requests(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+def _requests(spark: SparkSession, data_dir: str, mode: str, once: bool = True) -> DataFrame:
+    """The valid requests of a mode; ``once`` writes them, so that later uses don't validate them again."""
     valid = C.validated_requests(spark, data_dir)
-    return valid.where(F.col("valid") & (F.col("mode") == F.lit(mode)))
+    valid = valid.where(F.col("valid") & (F.col("mode") == F.lit(mode)))
+    if not once:
+        return valid
+    S.shared_dir(spark)
+    return valid.checkpoint(eager=True)
 
 
 def request_history(requests: DataFrame, bars: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def full_analysis_frames(spark: SparkSession, data_dir: str, stage_dir: str | No
     def stage(name: str) -> str | None:
         return f"{stage_dir}/{name}" if stage_dir else None
 
-    req = _requests(spark, data_dir, "full")
+    req = _requests(spark, data_dir, "full", once=stage_dir is not None)
     hist = request_history(req, C.bars(spark, data_dir))
     first = _materialise(spark, I.indicators(hist, key=REQUEST_KEY), stage("indicators"))
     if stage_dir:
@@ -141,23 +147,21 @@ def full_analysis(spark: SparkSession, data_dir: str, write_outputs: bool = True
     table = result.select(F.col("request_id").cast("string").alias("folder"), "date", "predicted_close",
                           "bb_upper", "bb_lower", "rsi")
     write_forecast_csv(table, S.table_path(spark, data_dir, "full_analysis_csv"), "folder")
-    lines = full_report_lines(result.withColumnRenamed("request_id", "_rid"), ["_rid", "symbol"])
+    lines = full_report_lines(result, REQUEST_KEY)
     S.write_table(lines, S.table_path(spark, data_dir, "full_analysis_report"))
     return result
 
 
 def light_analysis_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     req = _requests(spark, data_dir, "light")
-    hist = request_history(req, C.bars(spark, data_dir))
+    hist = request_history(req, C.bars(spark, data_dir)).checkpoint(eager=True)
     trend = FC.fit_trend(hist, key=REQUEST_KEY).join(req.select("request_id", "forecast_days", "investment"),
                                                      "request_id")
     fc = FC.forecast_trend(trend, F.col("forecast_days"), key=REQUEST_KEY)
     fc = fc.join(req.select("request_id", "investment"), "request_id")
     value = FC.portfolio_value(F.col("investment"), F.col("last_close"), F.col("predicted_close"))
     result = fc.select("request_id", "symbol", "date", "predicted_close", "rsi", value.alias("portfolio_value"))
-    chart = hist.select("request_id", "symbol", "date", "open", "high", "low", "close",
-                        direction(F.col("close"), F.col("open")).alias("direction"))
-    return {"result": result, "chart": chart}
+    return {"result": result, "chart": light_history_of(hist)}
 
 
 def light_analysis(spark: SparkSession, data_dir: str, write_outputs: bool = True) -> DataFrame:
@@ -171,7 +175,7 @@ def light_analysis(spark: SparkSession, data_dir: str, write_outputs: bool = Tru
     S.write_table(frames["chart"], S.table_path(spark, data_dir, "light_analysis_chart"))
     table = result.select(F.col("request_id").cast("string").alias("folder"), "date", "predicted_close", "rsi")
     write_trend_csv(table, S.table_path(spark, data_dir, "light_analysis_csv"), "folder")
-    lines = light_report_lines(result.withColumnRenamed("request_id", "_rid"), ["_rid", "symbol"])
+    lines = light_report_lines(result, REQUEST_KEY)
     S.write_table(lines, S.table_path(spark, data_dir, "light_analysis_report"))
     return result
 
@@ -260,8 +264,9 @@ def write_report_text(lines: DataFrame, path: str, folder: str = "symbol") -> No
 
 def _symbol_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> tuple[DataFrame, DataFrame]:
     bars = C.bars(spark, data_dir)
-    first = I.indicators(bars)
-    symbols = bars.select("symbol").distinct()
+    S.shared_dir(spark)
+    first = I.indicators(bars).checkpoint(eager=True)
+    symbols = first.select("symbol").distinct()
     models = C.next_day_models(first, SYMBOL, symbols)
     return first, FC.forecast_recursive(first, models, days)
 

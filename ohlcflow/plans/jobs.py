@@ -8,7 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.columns import direction
@@ -112,10 +112,42 @@ def request_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators over exactly each valid request's period (warm-up restarts at its first bar)."""
     valid = C.validated_requests(spark, data_dir).where("valid")
     rows = period_rows(valid, C.bars(spark, data_dir)).select(*BAR_COLUMNS, "request_id")
-    out = I.indicators(rows, key=["request_id", "symbol"])
+    out = I.indicators(rows.repartition("request_id"), key=["request_id", "symbol"])
     return out.select(*BAR_COLUMNS, *INDICATOR_COLUMNS, "request_id")
 
 
+def request_indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history behind each request's forecast: indicators over the filled closes of its period."""
+    return I.second_pass(request_indicators(spark, data_dir), key=["request_id", "symbol"]).select(
+        "request_id", *BAR_COLUMNS, *INDICATOR_COLUMNS)
+
+
+def light_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candlesticks and the historical RSI behind each light-mode request, over its period alone."""
+    light = C.validated_requests(spark, data_dir).where("valid AND mode = 'light'")
+    return light_history_of(period_rows(light, C.bars(spark, data_dir)).repartition("request_id"))
+
+
+def light_history_of(rows: DataFrame) -> DataFrame:
+    """``light_history`` of given bars with their ``request_id``."""
+    return I.rsi(rows, key=["request_id", "symbol"]).select(
+        "request_id", "symbol", "date", "open", "high", "low", "close",
+        direction(F.col("close"), F.col("open")).alias("direction"), "rsi")
+
+
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars with all prices on the scale of the adjusted close, so that a split is no price jump.
+
+    Symbols without any adjusted close keep their prices.
+    """
+    adjusts = F.max(F.col("adj_close").isNotNull()).over(Window.partitionBy("symbol"))
+    factor = F.when(F.col("close") != 0, F.col("adj_close") / F.col("close"))
+    prices = {c: F.when(F.col("_adjusts"), F.col(c) * factor).otherwise(F.col(c)) for c in ("open", "high", "low")}
+    prices["close"] = F.when(F.col("_adjusts"), F.col("adj_close")).otherwise(F.col("close"))
+    return C.bars(spark, data_dir).withColumn("_adjusts", adjusts).select(
+        "symbol", "date", *[column.alias(name) for name, column in prices.items()], "volume")
+
+
 # ---------------------------------------------------------------- indicators
 
 def _per_symbol(spark: SparkSession, data_dir: str, fn, columns: list[str]) -> DataFrame:
@@ -304,8 +336,12 @@ def portfolio_trend(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS
 
 
 def synthetic_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first forecast bar of every symbol."""
     first, _, symbols = _features(spark, data_dir)
-    models = C.next_day_models(first, SYMBOL, symbols)
+    return _synthetic_bars(first, C.next_day_models(first, SYMBOL, symbols))
+
+
+def _synthetic_bars(first: DataFrame, models: DataFrame) -> DataFrame:
     scored = FC.score_last_row(first, models)
     last = F.struct(*[F.col(c) for c in ["date"] + BAR_VALUE_COLUMNS])
     bar = FC.synthetic_bar(last, F.col("predicted_close"))
@@ -316,7 +352,7 @@ def _recursive(spark: SparkSession, data_dir: str, days: int, supplied: bool = F
     first, _, symbols = _features(spark, data_dir)
     # The first pass feeds the model fit, the forecast state and the history
     # rows; writing it once to reliable storage keeps it from being computed
-    # three times (its hash partitioning by symbol is kept).
+    # three times.
     S.shared_dir(spark)
     first = first.checkpoint(eager=True)
     symbols = first.select("symbol").distinct()
@@ -329,7 +365,12 @@ def _recursive(spark: SparkSession, data_dir: str, days: int, supplied: bool = F
 
 def append_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """History plus the first synthetic bar, indicators recomputed over the whole series."""
-    return _recursive(spark, data_dir, 1)
+    S.shared_dir(spark)
+    first = _features(spark, data_dir)[0].checkpoint(eager=True)
+    models = C.next_day_models(first, SYMBOL, first.select("symbol").distinct())
+    series = (first.select(*BAR_COLUMNS, F.lit(False).alias("predicted"))
+              .unionByName(_synthetic_bars(first, models).withColumn("predicted", F.lit(True))))
+    return I.indicators(series).select(*BAR_COLUMNS, *INDICATOR_COLUMNS, "predicted")
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,9 +38,11 @@ def table_path(spark: SparkSession, dataset: str, name: str) -> str:
     """Folder of table ``name`` derived from the input folder ``dataset``.
 
     The input folder is hashed into the path so that runs over different
-    inputs never share output tables.
+    inputs never share output tables.  A URI is hashed as given, a local path
+    in its absolute form.
     """
-    tag = hashlib.sha1(os.path.abspath(dataset).encode("utf-8")).hexdigest()[:12]
+    name_of = dataset.rstrip("/") if "://" in dataset else os.path.abspath(dataset)
+    tag = hashlib.sha1(name_of.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/ohlcflow/{tag}/{name}"
 
 
@@ -67,6 +70,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a first write to ``path`` has ended; a write that was stopped leaves no such mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def read_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path`` with its declared schema; no rows if none was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_in_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` as the whole table if none is committed, else over the partitions that it holds.
+
+    ``df`` may read the table: it is materialised before anything is replaced.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    if is_committed(spark, path):
+        overwrite_partitions(df.checkpoint(eager=True), path, partition_by)
+    else:
+        write_table(df.checkpoint(eager=True), path, partition_by)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,7 +4,9 @@ State per symbol is bounded: the tick count and the newest ``depth`` points.
 Each micro-batch's ticks for a symbol are merged into the buffer by
 (ts, tick_id) and the newest ``depth`` are kept, so late ticks need no
 watermark and are never dropped, and the final state is independent of how
-the ticks were split into batches or ordered within them.  Redelivered
+the ticks were split into batches or ordered within them.  Every task first
+reduces its share of a micro-batch to a count and the newest points per
+symbol, so a heavily traded symbol doesn't gather in one task.  Redelivered
 tick_ids are removed before the state update by streaming deduplication,
 whose keys are spread over the cluster by tick_id.
 """
@@ -52,6 +54,22 @@ def merge_buffer(ts_us: np.ndarray, ids: np.ndarray, prices: np.ndarray,
     return all_ts[order], all_ids[order], all_prices[order]
 
 
+SHARE_SCHEMA = "symbol string, n long, ts_us array<long>, ids array<long>, prices array<double>"
+
+
+def newest_points(frames: Iterator[pd.DataFrame], depth: int = DEPTH) -> Iterator[pd.DataFrame]:
+    """One row per symbol of a task's ticks: their number and the newest ``depth`` points."""
+    shares: dict[str, tuple] = {}
+    for frame in frames:
+        for symbol, ticks in frame.groupby("symbol"):
+            n, *held = shares.get(symbol, (0, *[np.array([])] * 3))
+            shares[symbol] = (n + len(ticks), *merge_buffer(
+                *held, ticks["ts_us"].to_numpy(), ticks["tick_id"].to_numpy(), ticks["price"].to_numpy(), depth))
+    if shares:
+        yield pd.DataFrame([(symbol, *share) for symbol, share in shares.items()],
+                           columns=["symbol", "n", "ts_us", "ids", "prices"])
+
+
 def update_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
                   depth: int = DEPTH) -> Iterator[pd.DataFrame]:
     (symbol,) = key
@@ -60,10 +78,10 @@ def update_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         ts_us, ids, prices = np.array(ts_us, dtype=np.int64), np.array(ids, dtype=np.int64), np.array(prices)
     else:
         count, ts_us, ids, prices = 0, np.array([], np.int64), np.array([], np.int64), np.array([], float)
-    for pdf in batches:
-        count += len(pdf)
-        ts_us, ids, prices = merge_buffer(ts_us, ids, prices, pdf["ts_us"].to_numpy(),
-                                          pdf["tick_id"].to_numpy(), pdf["price"].to_numpy(), depth)
+    for shares in batches:
+        count += shares["n"].sum()
+        new = [np.concatenate(shares[column].to_list()) for column in ("ts_us", "ids", "prices")]
+        ts_us, ids, prices = merge_buffer(ts_us, ids, prices, *new, depth)
     state.update((int(count), ts_us.tolist(), ids.tolist(), prices.tolist()))
     if len(prices) >= 2:
         direction = "up" if prices[-1] >= prices[-2] else "down"
@@ -86,7 +104,8 @@ def live_ticker_updates(ticks: DataFrame, depth: int = DEPTH) -> DataFrame:
     def fn(key, batches, state):
         return update_symbol(key, batches, state, depth)
 
-    return clean.groupBy("symbol").applyInPandasWithState(
+    shares = clean.mapInPandas(lambda frames: newest_points(frames, depth), SHARE_SCHEMA)
+    return shares.groupBy("symbol").applyInPandasWithState(
         fn, OUTPUT_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout)
 
 

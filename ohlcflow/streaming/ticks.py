@@ -10,13 +10,15 @@ deduplication state this gives exactly-once results across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ohlcflow.operators.ticks import bad_tick_reason
+from ohlcflow.schemas import TICKS_SCHEMA
 from ohlcflow.sources import storage as S
 from ohlcflow.sources.ticks import read_tick_stream
-from ohlcflow.streaming.live_ticker import live_ticker_updates, present_state
+from ohlcflow.streaming.live_ticker import OUTPUT_SCHEMA, live_ticker_updates, present_state
 
 TICK_COLUMNS = ["symbol", "tick_id", "ts", "price", "size", "received_at"]
 
@@ -62,14 +64,14 @@ def start_live_ticker(spark: SparkSession, ticks_path: str, table: str, checkpoi
 
 def latest_state(spark: SparkSession, table: str) -> DataFrame:
     """The newest written state row of every symbol."""
-    rows = spark.read.parquet(table)
+    rows = S.read_table(spark, table, T.StructType([*OUTPUT_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
     latest = rows.groupBy("symbol").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "symbol"]),
                                                  "batch_id").alias("s"))
     return present_state(latest.select("symbol", "s.*"))
 
 
 def ingested_ticks(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*TICK_COLUMNS)
+    return S.read_table(spark, table, TICKS_SCHEMA).select(*TICK_COLUMNS)
 
 
 def _run(query) -> None:
@@ -79,18 +81,24 @@ def _run(query) -> None:
 
 
 def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the tick feed into a clean tick table (and a quarantine) and return the table."""
+    """Stream the tick feed into a clean tick table (and a quarantine) and return the table.
+
+    Each call continues where the last one for the same folder ended.
+    """
     folder, name = _tick_source(spark, data_dir)
-    out = S.new_run_dir(spark, data_dir, "ticks_ingest")
+    out = S.table_path(spark, data_dir, "ticks_ingest")
     _run(start_tick_ingest(spark, folder, f"{out}/ticks", f"{out}/quarantine", f"{out}/_checkpoint",
                            max_files_per_trigger=1, file_name=name))
     return ingested_ticks(spark, f"{out}/ticks")
 
 
 def live_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the tick feed through the live ticker and return each symbol's final state."""
+    """Stream the tick feed through the live ticker and return each symbol's final state.
+
+    Each call continues where the last one for the same folder ended.
+    """
     folder, name = _tick_source(spark, data_dir)
-    out = S.new_run_dir(spark, data_dir, "live_ticker")
+    out = S.table_path(spark, data_dir, "live_ticker")
     _run(start_live_ticker(spark, folder, f"{out}/state", f"{out}/_checkpoint", max_files_per_trigger=1,
                            file_name=name))
     return latest_state(spark, f"{out}/state")

@@ -144,7 +144,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     ids = docs.select(F.col("doc_id").cast("double").alias("position"))
     ranges = max(1, min(MAX_RANGES, ids.count() // DOCS_PER_RANGE))
     cuts = ids.approxQuantile("position", [i / ranges for i in range(1, ranges)], 1 / (8 * ranges)) if ranges > 1 else []
-    dealer = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")],
+    dealer = Bucketizer(splits=[float("-inf"), *sorted(set(cuts or [0.0])), float("inf")],
                         inputCol="position", outputCol="range")
     dealt = dealer.transform(docs.withColumn("position", F.col("doc_id").cast("double"))).drop("position")
 

@@ -28,8 +28,6 @@ def test_same_day_fit_matches_lstsq(spark, data_root, scale):
     for sym, g in rows.groupby("symbol"):
         x = np.vstack(g.features.to_numpy())
         y = g.label.to_numpy()
-        if len(y) < 30:
-            continue
         b0, b = brute_force(x, y)
         pred_mine = models.loc[sym, "intercept"] + x @ np.asarray(models.loc[sym, "coefficients"])
         pred_ref = b0 + x @ b

@@ -119,14 +119,15 @@ def full_analysis_frames(spark: SparkSession, data_dir: str, stage_dir: str | No
               .join(last_close, REQUEST_KEY, "left")
               .join(req.select("request_id", "investment"), "request_id"))
     value = FC.portfolio_value(F.col("investment"), F.col("last_close"), F.col("predicted_close"))
-    result = result.select("request_id", "symbol", "date", "predicted_close", "bb_upper", "bb_lower", "rsi",
-                           "rmse", "r2", value.alias("portfolio_value"))
+    forecasts = result.withColumn("portfolio_value", value)
+    result = forecasts.select("request_id", "symbol", "date", "predicted_close", "bb_upper", "bb_lower", "rsi",
+                              "rmse", "r2", "portfolio_value")
     chart = series.select("request_id", "symbol", "date", "open", "high", "low", "close",
                           F.coalesce(direction(F.col("close"), F.col("open")), F.lit(0)).alias("direction"),
                           "ma50", "ma200", "bb_upper", "bb_lower", "predicted")
     samples = scored.withColumn(
         "rank", F.row_number().over(I.by_symbol(REQUEST_KEY)).cast("int")).where(F.col("rank") <= 20)
-    return {"result": result, "chart": chart,
+    return {"result": result, "forecasts": forecasts, "chart": chart,
             "samples": samples.select("request_id", "symbol", "rank", "date", "prediction", "label")}
 
 
@@ -160,8 +161,9 @@ def light_analysis_frames(spark: SparkSession, data_dir: str) -> dict[str, DataF
     fc = FC.forecast_trend(trend, F.col("forecast_days"), key=REQUEST_KEY)
     fc = fc.join(req.select("request_id", "investment"), "request_id")
     value = FC.portfolio_value(F.col("investment"), F.col("last_close"), F.col("predicted_close"))
-    result = fc.select("request_id", "symbol", "date", "predicted_close", "rsi", value.alias("portfolio_value"))
-    return {"result": result, "chart": light_history_of(hist)}
+    forecasts = fc.withColumn("portfolio_value", value)
+    result = forecasts.select("request_id", "symbol", "date", "predicted_close", "rsi", "portfolio_value")
+    return {"result": result, "forecasts": forecasts, "chart": light_history_of(hist)}
 
 
 def light_analysis(spark: SparkSession, data_dir: str, write_outputs: bool = True) -> DataFrame:
@@ -180,6 +182,22 @@ def light_analysis(spark: SparkSession, data_dir: str, write_outputs: bool = Tru
     return result
 
 
+def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts of all valid requests beside the closes that followed, where there are any.
+
+    ``actual_value`` is what the request's investment was worth at that close.
+    """
+    stage_dir = S.new_run_dir(spark, data_dir, "forecast_outcomes_stage")
+    columns = ["request_id", "symbol", "date", "predicted_close", "portfolio_value", "investment", "last_close"]
+    full = full_analysis_frames(spark, data_dir, stage_dir)["forecasts"].select(F.lit("full").alias("mode"), *columns)
+    light = light_analysis_frames(spark, data_dir)["forecasts"].select(F.lit("light").alias("mode"), *columns)
+    actual = C.bars(spark, data_dir).where("close IS NOT NULL").select("symbol", "date", F.col("close").alias("actual_close"))
+    value = FC.portfolio_value(F.col("investment"), F.col("last_close"), F.col("actual_close"))
+    return full.unionByName(light).join(actual, ["symbol", "date"]).select(
+        "request_id", "mode", "symbol", "date", "predicted_close", "actual_close", "portfolio_value",
+        F.when(F.col("portfolio_value").isNotNull(), value).alias("actual_value"))
+
+
 # ---------------------------------------------------------------- exports and reports
 
 FORECAST_CSV_HEADER = ["Date", "Predicted_Close", "BB_Upper", "BB_Lower", "RSI"]

@@ -16,6 +16,7 @@ from ohlcflow.functions.split import split_label
 from ohlcflow.operators import forecast as FC
 from ohlcflow.operators import indicators as I
 from ohlcflow.operators import regression as R
+from ohlcflow.operators.accuracy import walk_forward_accuracy
 from ohlcflow.plans import common as C
 from ohlcflow.schemas import BAR_COLUMNS, BAR_VALUE_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
 from ohlcflow.sources import bars as B
@@ -383,6 +384,11 @@ def forecast_with_model(spark: SparkSession, data_dir: str, days: int = DEFAULT_
     return _recursive(spark, data_dir, days, supplied=True)
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward error of the next-day model and of the trend line, per symbol."""
+    return walk_forward_accuracy(C.bars(spark, data_dir))
+
+
 def forecast_table(spark: SparkSession, data_dir: str, days: int = DEFAULT_DAYS) -> DataFrame:
     return FC.forecast_table(_recursive(spark, data_dir, days))
 

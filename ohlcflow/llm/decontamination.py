@@ -66,7 +66,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
         .join(_small(starts.withColumn("found", F.lit(True))), "start", "left")
         .groupBy("doc_id", "n_words").agg(F.coalesce(F.max("found"), F.lit(False)).alias("suspect")), "scanned-documents")
 
-    suspects = words.join(_small(scanned.where("suspect").select("doc_id").distinct()), "doc_id", "left_semi")
+    suspects = words.join(_small(scanned.where("suspect").select("doc_id")), "doc_id", "left_semi")
     grams = [F.transform(shingles(F.col("words"), n), lambda gram, at: F.struct(at.alias("at"), gram.alias("gram"))) for n in lengths]
     nothing = F.array().cast("array<struct<at:int,gram:string>>")
     hits = (

@@ -21,11 +21,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those left without text go."""
-    kept = line_dedup.drop_common_lines(docs)
+    """Documents without the lines that ten or more of them share.
+
+    A text made up of such lines, like one with ten exact copies, would vanish
+    from the corpus.  Of each such text the document with the smallest id stays
+    as it is, and the others go.
+    """
+    cut = line_dedup.drop_common_lines(docs.withColumn("_whole", F.col("text")))
+    is_lost = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
+    cut = staged(
+        cut.withColumn("_lost", is_lost).withColumn("text", F.when(F.col("_lost"), F.col("_whole")).otherwise(F.col("text")))
+        .select(*docs.columns, "_lost", F.when(F.col("_lost"), F.sha2("_whole", 256)).alias("_key")), "cut-documents")
+    lost = cut.where("_lost")
+    first = lost.groupBy(F.col("_key").alias("_first_key")).agg(F.min("doc_id").alias("_first_id"))
+    is_first = (F.col("_key") == F.col("_first_key")) & F.col("doc_id").eqNullSafe(F.col("_first_id"))
+    kept = cut.where("NOT _lost").union(lost.join(first, is_first, "left_semi"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).select(docs.columns)
+    return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

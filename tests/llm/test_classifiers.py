@@ -116,6 +116,13 @@ def test_pipeline(spark, tmp_path):
     assert len([i for i in kept if i < n]) > 0.95 * n * 2 / 3
 
 
+def test_one_copy_of_each_repeated_text_stays(spark):
+    copied, spaced = "First line\nsecond line", "Third line\n\nfourth line"
+    texts = ["own\nsecond line", *[copied] * 12, *[spaced] * 10, "Second line", None, ""]
+    kept = corpus_pipeline.drop_common_lines(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"]) for r in kept] == [(0, "own"), (1, copied), (13, spaced), (23, "Second line"), (24, ""), (25, "")]
+
+
 @pytest.mark.parametrize("stage", range(5))
 def test_stages_take_an_empty_table(spark, tmp_path, stage):
     docs, labels, _ = corpus(spark, 6)

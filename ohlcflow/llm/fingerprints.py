@@ -7,13 +7,16 @@ most of their weight get fingerprints that differ in few bits.
 The search cuts fingerprints into blocks.  Two fingerprints within the radius
 agree in all but ``radius`` blocks, so for some choice of intact blocks they
 are equal there: one table per choice, keyed by the bits of the chosen blocks,
-finds every match by equality, and the candidates are then verified.
+finds every match by equality, and the candidates are then verified.  For a
+wide radius, blocks with a few flipped bits count as intact too, and queries
+look up every such flip.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +29,11 @@ TERM_WORDS = 2
 MAX_TERM_WEIGHT = 31
 RADIUS = 3
 BLOCKS = 5
+#: Most texts that share four fifths of their five-word runs have fingerprints within this many bits.
+NEAR_BITS = 15
+#: 15 bits can flip two or more in at most 7 of 8 blocks.
+NEAR_BLOCKS = 8
+NEAR_FLIPS = 1
 DOCS_PER_RANGE = 200
 MAX_RANGES = 16384
 
@@ -93,43 +101,63 @@ def likeness(distance: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance * F.lit(3.141592653589793 / 128)))
 
 
-def _block_masks(blocks: int, radius: int) -> list[tuple[int, int]]:
+def _literals(bits: int) -> tuple[Column, Column]:
+    """A literal of 128 bits as two signed ones of 64."""
+    return tuple(F.lit(half - 2**64 if half >= 2**63 else half).cast("long") for half in (bits >> 64, bits & (2**64 - 1)))
+
+
+def _block_bits(blocks: int) -> list[range]:
     edges = [128 * i // blocks for i in range(blocks + 1)]
-    masks = []
-    for intact in combinations(range(blocks), blocks - radius):
-        bits = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in intact)
-        masks.append((bits >> 64, bits & (2**64 - 1)))
-    signed = lambda x: x - 2**64 if x >= 2**63 else x
-    return [(signed(hi), signed(lo)) for hi, lo in masks]
-
-
-def _block_tables(fingerprints: DataFrame, radius: int, blocks: int) -> DataFrame:
-    """One row per fingerprint and choice of intact blocks."""
-    keys = [F.struct(F.lit(i).alias("choice"),
-                     F.col("hi").bitwiseAND(F.lit(hi).cast("long")).alias("block_hi"),
-                     F.col("lo").bitwiseAND(F.lit(lo).cast("long")).alias("block_lo"))
-            for i, (hi, lo) in enumerate(_block_masks(blocks, radius))]
+    return [range(*edge) for edge in zip(edges, edges[1:])]
+
+
+def _mask(bits: Iterable[int]) -> int:
+    return sum(1 << bit for bit in bits)
+
+
+def _block_tables(fingerprints: DataFrame, intact: int, blocks: int, flips: int = 0) -> DataFrame:
+    """One row per fingerprint, choice of ``intact`` blocks and way to flip up to ``flips`` bits in each of them.
+
+    ``passed`` has a bit for each block left out before the last chosen one.
+    """
+    bits, keys = _block_bits(blocks), []
+    for i, chosen in enumerate(combinations(range(blocks), intact)):
+        hi, lo = _literals(sum(_mask(bits[block]) for block in chosen))
+        passed = _mask(set(range(chosen[-1])) - set(chosen))
+        ways = [[_mask(flipped) for n in range(flips + 1) for flipped in combinations(bits[block], n)] for block in chosen]
+        for way in product(*ways):
+            flip_hi, flip_lo = _literals(sum(way))
+            keys.append(F.struct(F.lit(i).alias("choice"), F.lit(passed).cast("long").alias("passed"),
+                                 F.col("hi").bitwiseAND(hi).bitwiseXOR(flip_hi).alias("block_hi"),
+                                 F.col("lo").bitwiseAND(lo).bitwiseXOR(flip_lo).alias("block_lo")))
     return fingerprints.select("*", F.inline(F.array(*keys)))
 
 
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS,
-                  blocks: int = BLOCKS) -> DataFrame:
+                  blocks: int = BLOCKS, flips: int = 0) -> DataFrame:
     """All distinct fingerprints at most ``radius`` bits from each distinct query fingerprint.
 
-    Both inputs have columns ``hi`` and ``lo``; ``blocks`` must exceed
-    ``radius``.  More blocks make more tables with longer keys.  Returns
+    Both inputs have columns ``hi`` and ``lo``.  Blocks with up to ``flips``
+    flipped bits count as intact; ``blocks`` must exceed ``radius`` divided by
+    ``flips + 1``.  More blocks make more tables with longer keys.  Returns
     ``query_hi, query_lo, hi, lo, distance``; a fingerprint matches itself.
     Rows with a null in a fingerprint match nothing.
     """
-    if blocks <= radius:
-        raise ValueError("blocks must exceed radius")
+    intact = blocks - radius // (flips + 1)
+    if intact < 1:
+        raise ValueError("blocks must exceed radius / (flips + 1)")
     keys = ["choice", "block_hi", "block_lo"]
-    left = (_block_tables(queries.select("hi", "lo").distinct(), radius, blocks)
+    left = (_block_tables(queries.select("hi", "lo").distinct(), intact, blocks, flips)
             .withColumnsRenamed({"hi": "query_hi", "lo": "query_lo"}))
-    right = _block_tables(fingerprints.select("hi", "lo").distinct(), radius, blocks)
-    distance = bit_distance((F.col("query_hi"), F.col("query_lo")), (F.col("hi"), F.col("lo")))
-    return (left.join(right, keys).withColumn("distance", distance)
-            .where(F.col("distance") <= radius).drop(*keys).distinct())
+    right = _block_tables(fingerprints.select("hi", "lo").distinct(), intact, blocks).drop("passed")
+    query, found = (F.col("query_hi"), F.col("query_lo")), (F.col("hi"), F.col("lo"))
+    # A pair meets once for every choice of its intact blocks; only the choice of the first ones counts.
+    is_intact = [
+        F.when(bit_distance(*[tuple(map(Column.bitwiseAND, side, _literals(_mask(bits)))) for side in (query, found)]) <= flips, 1 << block).otherwise(0)
+        for block, bits in enumerate(_block_bits(blocks))]
+    is_first = reduce(Column.bitwiseOR, is_intact).cast("long").bitwiseAND(F.col("passed")) == 0
+    distance = bit_distance(query, found)
+    return left.join(right, keys).where((distance <= radius) & is_first).select(*query, *found, distance.alias("distance"))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -171,7 +199,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     the next document.  ``near_edited`` and ``near_next`` compare the
     document's fingerprint with those of its edited text and of the next
     document (0: unrelated, 1: equal).  ``n_near``, for documents whose id is
-    divisible by 50, counts all documents whose fingerprint is within 3 bits,
+    divisible by 50, counts all documents whose fingerprint is within 15 bits,
     itself included.  Null texts count as empty.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -199,7 +227,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     copies = prints.groupBy("hi", "lo").agg(F.count("*").alias("copies"))
     queries = prints.where(F.col("doc_id") % 50 == 0)
-    near = (within_radius(queries, prints).join(copies, ["hi", "lo"])
+    near = (within_radius(queries, prints, NEAR_BITS, NEAR_BLOCKS, NEAR_FLIPS).join(copies, ["hi", "lo"])
             .groupBy(F.col("query_hi").alias("hi"), F.col("query_lo").alias("lo")).agg(F.sum("copies").alias("n_near")))
     near = queries.select("doc_id", "hi", "lo").join(near, ["hi", "lo"]).select("doc_id", "n_near")
 

@@ -84,7 +84,7 @@ def test_next_document_and_edited_text(spark, tmp_path):
     copies = [r["fingerprint"] for r in found]
     distance = lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count()
     assert {r["doc_id"]: r["n_near"] for r in found if r["n_near"] is not None} == {
-        r["doc_id"]: sum(distance(r["fingerprint"], c) <= 3 for c in copies) for r in found if r["doc_id"] % 50 == 0}
+        r["doc_id"]: sum(distance(r["fingerprint"], c) <= 15 for c in copies) for r in found if r["doc_id"] % 50 == 0}
 
 
 def test_radius_search_equals_brute_force(spark):
@@ -105,6 +105,27 @@ def test_radius_search_equals_brute_force(spark):
         fingerprints.within_radius(prints, prints, radius=5, blocks=5)
 
 
+@pytest.mark.parametrize("radius, blocks, flips", [(15, 8, 1), (5, 7, 0)])
+def test_wide_radius_search_equals_brute_force(spark, radius, blocks, flips):
+    chosen = np.random.default_rng(4)
+    seeds = [int.from_bytes(chosen.bytes(16)) for _ in range(8)]
+    prints = {seed ^ sum(1 << int(bit) for bit in chosen.choice(128, n, replace=False)) for seed in seeds for n in range(20)}
+    signed = lambda x: x - 2**64 if x >= 2**63 else x
+    table = spark.createDataFrame([(signed(x >> 64), signed(x % 2**64)) for x in prints], "hi long, lo long")
+    joined = lambda hi, lo: hi % 2**64 << 64 | lo % 2**64
+    found = [(joined(r["query_hi"], r["query_lo"]), joined(r["hi"], r["lo"]), r["distance"])
+             for r in fingerprints.within_radius(table, table, radius, blocks, flips).collect()]
+    assert sorted(found) == sorted((a, b, (a ^ b).bit_count()) for a in prints for b in prints if (a ^ b).bit_count() <= radius)
+
+
+def test_near_copies_are_counted(spark, tmp_path):
+    words = prose(400, 5).split()
+    near = [" ".join([*words[:at], "changed", *words[at + 1:]]) for at in (50, 150, 250, 350)]
+    documents(spark, [" ".join(words), *near, prose(400, 6)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["n_near"] for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+    assert found[0] == 5
+
+
 def test_no_documents_have_no_fingerprints(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert fingerprints.document_fingerprints(spark, str(tmp_path)).collect() == []

@@ -5,7 +5,9 @@ to it.  Content paths hold long, punctuated blocks: text length and punctuation
 are averaged per path, smoothed over neighbouring blocks, fused and compared with
 a threshold.  The element that holds the blocks above it is the main content,
 and all of its blocks are returned, short ones too.  Elements that the page
-itself marks as navigation, advert, form and the like never count.
+itself marks as navigation, advert, form and the like never count.  Class names
+and ids mark less surely: "has-sidebar" may name the wrapper of the article.  A
+name that would set the main content aside is ignored on that page.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form
 ASIDE_NAMES = frozenset(("ad ads advert adverts advertisement advertising banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs "
                          "sidebar footer masthead cookie cookies consent notice notices popup modal newsletter subscribe share sharing social related "
                          "widget comment comments reply replies disqus respond").split())
+#: Articles in elements with these names are readers' comments or teasers of other pages.
+OTHER_ARTICLES = frozenset("related comment comments reply replies disqus respond".split())
 #: A start tag of these closes an open element of the same kind.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Elements beyond which an end tag or an implied end has no effect.
@@ -49,15 +53,16 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.known = [0], [""], {}  # of each distinct path
-        self.open = [("", 0, False)]  # tag, path, whether it is set aside
-        self.blocks: list[tuple[int, str]] = []
+        self.open = [("", 0, False, frozenset())]  # tag, path, whether it is set aside, names that would set it aside
+        self.blocks: list[tuple[int, str, frozenset[str]]] = []
+        self.mains: list[tuple[str, frozenset[str]]] = []  # tag of each article and main element of the page's own, names around it
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text and not self.open[-1][2]:
-            path = next(path for tag, path, _ in reversed(self.open) if tag not in INLINE)
-            self.blocks.append((path, text))
+            path = next(path for tag, path, *_ in reversed(self.open) if tag not in INLINE)
+            self.blocks.append((path, text, self.open[-1][3]))
         self.text = []
 
     def _path(self, parent: int, tag: str) -> int:
@@ -80,7 +85,8 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID and tag != "hr":
             return
-        if tag not in INLINE or self._is_aside(tag, attrs):
+        is_aside, names = self._is_aside(tag, attrs), self._aside_names(tag, attrs)
+        if tag not in INLINE or is_aside or names:
             self.flush()
         if tag not in INLINE:
             self._close(("p",), SCOPES | {"button"})
@@ -89,16 +95,25 @@ class _Blocks(HTMLParser):
             self._close(("head",), frozenset())
         if tag != "hr":
             parent = self.open[-1]
-            self.open.append((tag, self._path(parent[1], tag), parent[2] or self._is_aside(tag, attrs)))
+            is_aside = parent[2] or is_aside
+            if tag in MAIN and not is_aside and not names and OTHER_ARTICLES.isdisjoint(_NAME.findall(" ".join(parent[3]))):
+                self.mains.append((tag, parent[3]))
+            self.open.append((tag, self._path(parent[1], tag), is_aside, parent[3] | names if names else parent[3]))
 
     def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ASIDE or tag == "header" and not any(t in MAIN for t, _, _ in self.open):
+        if tag in ASIDE or tag == "header" and not any(t in MAIN for t, *_ in self.open):
             return True
-        if tag in ("html", "body", "article", "main") and not any(k == "role" for k, _ in attrs):
-            attrs = [(k, v) for k, v in attrs if tag == "article"]
-        return any(
-            v in ASIDE_ROLES if k == "role" else k == "hidden" or k in ("class", "id") and not ASIDE_NAMES.isdisjoint(_NAME.findall((v or "").lower()))
-            for k, v in attrs)
+        if tag in ("html", "body", "main") and not any(k == "role" for k, _ in attrs):
+            return False
+        return any(v in ASIDE_ROLES if k == "role" else k == "hidden" for k, v in attrs)
+
+    @staticmethod
+    def _aside_names(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """The class names and ids with a word of ``ASIDE_NAMES``."""
+        if tag in ("html", "body", "main") and not any(k == "role" for k, _ in attrs):
+            return frozenset()
+        return frozenset(name for k, v in attrs if k in ("class", "id") for name in (v or "").lower().split()
+                         if not ASIDE_NAMES.isdisjoint(_NAME.findall(name)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,9 +122,9 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if not at or tag in INLINE and any(t in SCOPES for t, _, _ in self.open[at:]):
+        if not at or tag in INLINE and any(t in SCOPES for t, *_ in self.open[at:]):
             return
-        if tag not in INLINE or self.open[at][2]:
+        if tag not in INLINE or self.open[at][2] or self.open[at][3] != self.open[at - 1][3]:
             self.flush()
         del self.open[at:]
 
@@ -129,15 +144,41 @@ def path_ratios(paths: list[int], texts: list[str]) -> np.ndarray:
     return np.sqrt(fused)
 
 
+def _content_names(page: _Blocks) -> set[str]:
+    """Names that would set the main content of the page aside.
+
+    They stand around every article or every main element, or around the block
+    with the highest ratio when no other block comes near it.  If the page has
+    articles or main elements of its own, only blocks in such elements are compared.
+    """
+    names: set[str] = set()
+    for tag in MAIN:
+        around = [outer for t, outer in page.mains if t == tag]
+        if all(around):
+            names.update(*around)
+    in_main = [False]
+    for parent, tag in zip(page.parents[1:], page.tags[1:]):
+        in_main.append(in_main[parent] or tag in MAIN)
+    ratios = path_ratios([path for path, *_ in page.blocks], [text for _, text, _ in page.blocks])
+    if page.mains and any(in_main[path] for path, *_ in page.blocks):
+        ratios = np.where([in_main[path] for path, *_ in page.blocks], ratios, 0)
+    best = int(np.argmax(ratios))
+    plain = max((ratio for ratio, block in zip(ratios, page.blocks) if block[2] <= names), default=0)
+    return names | page.blocks[best][2] if plain < THRESHOLD * ratios[best] else names
+
+
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in page order, joined by a space."""
     page = _Blocks()
     page.feed(html)
     page.close()
     page.flush()
+    if any(names for *_, names in page.blocks):
+        ignored = _content_names(page)
+        page.blocks = [block for block in page.blocks if block[2] <= ignored]
     if not page.blocks:
         return ""
-    paths, texts = map(list, zip(*page.blocks))
+    paths, texts, _ = map(list, zip(*page.blocks))
     ratios = path_ratios(paths, texts)
 
     def line(path: int) -> list[int]:

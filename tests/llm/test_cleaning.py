@@ -78,6 +78,12 @@ TEXT = "Title & more First long sentence, with commas, and more of it. Bolder te
     (f"<body><header>Site</header><div id=content>{ARTICLE}</div><div class='sidebar'><p>Side, text, here.</p></div><form>Search<input></form>", TEXT),
     (f"<main><article>{ARTICLE}<script>if (a<b) '</p>'</script></article><section class=comments><p>I, too, think so.</p></section></main>", TEXT),
     (f"<body><div class='cookie-notice'>We use cookies, sorry.</div><article>{ARTICLE}<!-- hidden --><aside>Related, and more.</aside></article>", TEXT),
+    (f"<div class='content-sidebar-wrap'><article>{ARTICLE}</article><div class=sidebar><p>Side, text, here.</p></div></div>", TEXT),
+    (f"<main><h2>News</h2><div class='wide has-sidebar'><article>{ARTICLE}</article></div></main>", f"News {TEXT}"),
+    (f"<article><div class='elementor-widget-container'>{ARTICLE}</div><div class=share>Share, now.</div></article>", TEXT),
+    (f"<body><div class='elementor-widget-container'>{ARTICLE}</div><div class=menu>Menu</div>", TEXT),
+    (f"<main><article>{ARTICLE}</article><div class=related><article><p>Another, long text, with commas.</p></article></div></main>", TEXT),
+    (f"<div id=content>{ARTICLE}</div><div class=comments><article><p>I, too, think so, and more.</p></article></div>", TEXT),
     ("", ""), ("plain text &lt;only&gt;", "plain text <only>"), ("<nav>Menu</nav>", ""), ("<p>a<p>b</div></span>", "a b"), ("<" * 50, "<" * 50),
 ])
 def test_main_text(page, text):

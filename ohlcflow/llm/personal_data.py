@@ -28,9 +28,14 @@ CONTEXT_CHARS = 40
 #: Features of a candidate: the three votes (-1: abstains), digits (up to 20), groups of digits (up to 6).
 FEATURES = ["by_format", "by_code", "by_context", "digits", "groups"]
 
-#: International calling codes of the most populous countries.
-CALLING_CODES = ("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 54 55 56 57 58 60 61 62 63 64 65 66 "
-                 "81 82 84 86 90 91 92 93 94 95 98 212 213 216 218 234 251 254 255 256 351 353 358 380 420 880 966 971").split()
+#: All assigned international calling codes, those of satellite and other worldwide services included.
+CALLING_CODES = ("1 7 20 211 212 213 216 218 220 221 222 223 224 225 226 227 228 229 230 231 232 233 234 235 236 237 238 239 240 241 242 243 244 "
+                 "245 246 247 248 249 250 251 252 253 254 255 256 257 258 260 261 262 263 264 265 266 267 268 269 27 290 291 297 298 299 "
+                 "30 31 32 33 34 350 351 352 353 354 355 356 357 358 359 36 370 371 372 373 374 375 376 377 378 379 380 381 382 383 385 386 387 389 39 "
+                 "40 41 420 421 423 43 44 45 46 47 48 49 500 501 502 503 504 505 506 507 508 509 51 52 53 54 55 56 57 58 "
+                 "590 591 592 593 594 595 596 597 598 599 60 61 62 63 64 65 66 670 672 673 674 675 676 677 678 679 680 681 682 683 685 686 687 688 "
+                 "689 690 691 692 800 808 81 82 84 850 852 853 855 856 86 870 878 880 881 882 883 886 888 90 91 92 93 94 95 "
+                 "960 961 962 963 964 965 966 967 968 970 971 972 973 974 975 976 977 979 98 992 993 994 995 996 998").split()
 PERSONAL_CUES = "phone tel telephone telefon téléphone teléfono mobile handy call fax contact card visa account iban ssn passport".split()
 OTHER_CUES = "version page isbn issn issue order invoice license section chapter id no build release".split()
 

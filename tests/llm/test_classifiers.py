@@ -81,6 +81,11 @@ def test_votes_decide_on_numbers(spark):
     assert personal_data.scan_personal_data(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("number, vote", [("00421 2 5555 0199", 1), ("00385 1 5555 019", 1), ("00999 1 5555 019", 0), ("0421 5555 019", -1)])
+def test_calling_codes_vote_on_numbers_from_abroad(number, vote):
+    assert personal_data.label(number, 0, len(number))["by_code"] == vote
+
+
 def test_reliable_labelers_outvote_a_random_one():
     votes = np.array([[1, 1, 0], [1, 1, 1], [0, 0, 0], [0, 0, 1]], float)
     assert (personal_data.estimate_reliability(votes, np.full(4, 100.0)) > 0.5).tolist() == [True, True, False, False]

@@ -64,12 +64,15 @@ def heaviest_passages(at: list[int], weights: list[float], between: float) -> li
     return [(start, end, after - before) for start, end, before, after, _ in runs]
 
 
-def word_weights(labelled: DataFrame) -> tuple[dict[str, float], float]:
-    """The weights of telling words, and that of every other word, from all rows of ``labelled`` (``text, toxic``).
+def word_weights(texts: DataFrame, known: DataFrame) -> tuple[dict[str, float], float]:
+    """The weights of telling words, and that of every other word, from all ``texts`` (``doc_id, text``) in ``known`` (``doc_id, toxic``).
 
     Copies of a text count once, and so do repeated words of a text.
     """
     ship_package()
+    # Copies are told by hashes, so that texts are dealt out once.
+    copies = texts.select("doc_id", F.xxhash64("text").alias("hash"), F.length("text").alias("length")).join(known, "doc_id")
+    labelled = texts.hint("merge").join(copies.groupBy("hash", "length", "toxic").agg(F.min("doc_id").alias("doc_id")), "doc_id")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -79,7 +82,7 @@ def word_weights(labelled: DataFrame) -> tuple[dict[str, float], float]:
 
     of = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0)).cast("double")
     counts = staged(
-        labelled.dropDuplicates(["text", "toxic"]).mapInPandas(count, "word string, toxic boolean, n long")
+        labelled.select("text", "toxic").mapInPandas(count, "word string, toxic boolean, n long")
         .groupBy("word").agg(of(True).alias("bad"), of(False).alias("good")), "toxic-words")
     bad, good = counts.agg(F.sum("bad"), F.sum("good")).first()
     if not bad or not good:
@@ -142,7 +145,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
              .agg((F.max(F.col("toxic").cast("int")) == 1).alias("toxic")))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    weights, others = word_weights(texts.join(known, "doc_id").select("text", "toxic"))
+    weights, others = word_weights(texts, known)
     found = staged(find_passages(docs, weights, others), "toxic-passages")
     heaviest = F.coalesce(F.array_max("passages.weight"), F.lit(0.0))
     clean = found.join(known.where("NOT toxic"), "doc_id").where("n_words > 0")

@@ -1,10 +1,11 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Phrases are counted from short to long.  One that is frequent consists of
-frequent ones, so each pass over the texts counts only phrases whose shorter
-parts passed before.  Tasks count in a shallow trie of word numbers with hash
-tables as leaves, and hand whole subtrees on as sorted runs when it grows too
-large; Spark merges the runs.
+A frequent phrase consists of frequent words and frequent pairs.  So a first
+pass over the texts counts words, a second one counts hashes of pairs of
+frequent words, and a third one counts the phrases of which all pairs may be
+frequent.  Its tasks count in a shallow trie of word numbers with hash tables as
+leaves, and hand whole subtrees on as sorted runs when it grows too large; Spark
+merges the runs.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ COVERED = 80
 #: Entries of a hash table from which it is split by the next word.
 BURST = 4096
 #: Phrases and distinct words that a task holds at a time.
-MAX_PHRASES = 500_000
-MAX_WORDS = 1_000_000
+MAX_PHRASES = 300_000
+MAX_WORDS = 300_000
+#: Hashes of pairs that a task sorts and counts at a time.
+MAX_PAIRS = 2_000_000
 #: Bytes of text that a task looks through at a time, at least one text.
 CHUNK = 2_000_000
 #: Frequent phrases are marked in a table of so many bits, by their hash. A phrase that meets another's mark is only counted in vain.
@@ -45,12 +48,17 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_TABLE).replace(_END, b" . ").split()
 
 
-def slots(hashes: list[np.ndarray]) -> np.ndarray:
-    """Places in the table of marks of phrases whose words have these hashes."""
-    total = np.zeros(len(hashes[0]), np.uint64)
+def keys_of(hashes: list[np.ndarray]) -> np.ndarray:
+    """Hashes of phrases, from arrays with the hashes of their first words, second words and so on."""
+    keys = np.zeros(len(hashes[0]), np.uint64)
     for word in hashes:
-        total = (total + word) * _ODD
-    return (total >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+        keys = (keys + word) * _ODD
+    return keys
+
+
+def in_marks(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = (keys >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return (marks[slot >> 6] >> (slot & 63) & 1).astype(bool)
 
 
 def word_hash(lang: str, word: bytes) -> int:
@@ -104,6 +112,19 @@ class _Words(dict):
         return number
 
 
+class Numbered:
+    """Texts as arrays of word numbers.  Numbers differ between languages."""
+
+    def __init__(self) -> None:
+        self.words, self.hashes, self.by_lang = [_END], [0], {}
+
+    def read(self, lang: str, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words and their hashes."""
+        numbers = self.by_lang.setdefault(lang, _Words(lang, self.words, self.hashes))
+        ids = np.fromiter(map(numbers.__getitem__, split_words(text)), np.int64)
+        return ids, np.array(self.hashes, np.uint64)[ids]
+
+
 def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
     """``lang, text`` of all rows, with texts of a language joined up to ``CHUNK`` bytes."""
     for frame in frames:
@@ -122,72 +143,101 @@ def count_words(texts: DataFrame) -> DataFrame:
     """``lang, phrase, n`` for every word of ``texts`` (``lang, text``)."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, Counter[bytes]] = {}
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for lang, words in found.items():
+                del words[_END]
+                if words:
+                    yield pd.DataFrame({"lang": lang, "phrase": [word.decode() for word in words], "n": list(words.values())})
+            found.clear()
+
         for lang, text in _chunks(frames):
-            found = Counter(split_words(text))
-            del found[_END]
-            if found:
-                yield pd.DataFrame({"lang": lang, "phrase": [word.decode() for word in found], "n": list(found.values())})
+            found.setdefault(lang, Counter()).update(split_words(text))
+            if sum(map(len, found.values())) > MAX_WORDS:
+                yield from counted()
+        yield from counted()
 
     return texts.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def mark(phrases: DataFrame) -> np.ndarray:
-    """A table of bits with the slots of all ``phrases`` (``lang, phrase``) set; its size doesn't depend on their number."""
+def hash_words(words: DataFrame) -> DataFrame:
+    """The ``key`` of every word (``lang, phrase``)."""
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            words = [phrase.encode().split(b" ") for phrase in frame["phrase"]]
-            hashes = np.array([[word_hash(lang, word) for word in each] for lang, each in zip(frame["lang"], words)], np.uint64)
-            if len(hashes):
-                yield pd.DataFrame({"slot": slots(list(hashes.T))})
+            hashes = np.array([word_hash(lang, word.encode()) for lang, word in zip(frame["lang"], frame["phrase"])], np.uint64)
+            yield pd.DataFrame({"key": keys_of([hashes]).view(np.int64)})
 
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    cells = phrases.mapInPandas(place, "slot long").groupBy(F.expr("slot div 64").alias("cell")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    return words.mapInPandas(place, "key long")
+
+
+def mark(keys: DataFrame) -> np.ndarray:
+    """A table of bits in which the places of all ``key`` are set; its size doesn't depend on their number."""
+    slot = F.shiftrightunsigned("key", 64 - MARK_BITS)
+    cells = (keys.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("cell"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toPandas())
     table = np.zeros(1 << MARK_BITS - 6, np.int64)
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
     return table
 
 
-def count_phrases(texts: DataFrame, sizes: list[int], parts: int, marks: np.ndarray) -> DataFrame:
-    """``lang, phrase, n`` for the phrases of so many words (``sizes``) whose parts of ``parts`` words are all in ``marks``."""
+def count_pairs(texts: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``key, n`` for the pairs of neighbouring words that are both in ``marks``. Pairs with equal hashes are counted together."""
     marked = texts.sparkSession.sparkContext.broadcast(marks)  # of fixed size
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = marked.value
-        words, hashes, trie = [_END], [0], PhraseTrie()
-        known: dict[str, _Words] = {}
-        lang_of: dict[int, str] = {}
+        numbered, held = Numbered(), [np.zeros(0, np.uint64)]
 
-        def run(keep: int) -> Iterator[pd.DataFrame]:
-            rows = [(lang_of[phrase[0]], b" ".join([words[i] for i in phrase]).decode(), n) for phrase, n in trie.spill(keep)]
-            if rows:
-                yield pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+        def counted() -> Iterator[pd.DataFrame]:
+            keys, n = np.unique(np.concatenate(held), return_counts=True)
+            if len(keys):
+                yield pd.DataFrame({"key": keys.view(np.int64), "n": n})
+            held.clear()
 
         for lang, text in _chunks(frames):
-            if len(words) > MAX_WORDS:
-                yield from run(0)
-                words, hashes, trie, known, lang_of = [_END], [0], PhraseTrie(), {}, {}
-            numbers = known.setdefault(lang, _Words(lang, words, hashes))
-            new = len(words)
-            ids = np.fromiter(map(numbers.__getitem__, split_words(text)), np.int64)
-            lang_of.update(dict.fromkeys(range(new, len(words)), lang))
-            if len(ids) < min(sizes):
-                continue
-            hash_of = np.array(hashes, np.uint64)[ids]
-            last = len(ids) - parts + 1
-            slot = slots([hash_of[i:last + i] for i in range(parts)])
-            fits = (table[slot >> 6] >> (slot & 63) & 1).astype(bool)
-            for i in range(parts):
-                fits &= ids[i:last + i] > 0
-            for size in sizes:
-                n = len(ids) - size + 1
-                if n <= 0:
-                    continue
-                at = np.flatnonzero(np.logical_and.reduce([fits[i:n + i] for i in range(size - parts + 1)]))
+            if len(numbered.words) > MAX_WORDS:
+                numbered = Numbered()
+            ids, hashes = numbered.read(lang, text)
+            fits = in_marks(marked.value, keys_of([hashes])) & (ids > 0)
+            at = np.flatnonzero(fits[:-1] & fits[1:])
+            held.append(keys_of([hashes[at], hashes[at + 1]]))
+            if sum(map(len, held)) > MAX_PAIRS:
+                yield from counted()
+        if held:
+            yield from counted()
+
+    return texts.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def count_phrases(texts: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``lang, phrase, n`` for the phrases of two to four words whose pairs of neighbouring words are all in ``marks``."""
+    marked = texts.sparkSession.sparkContext.broadcast(marks)  # of fixed size
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbered, tries = Numbered(), {}
+
+        def runs(keep: int) -> Iterator[pd.DataFrame]:
+            for lang, trie in tries.items():
+                rows = [(lang, b" ".join([numbered.words[i] for i in phrase]).decode(), n) for phrase, n in trie.spill(keep)]
+                if rows:
+                    yield pd.DataFrame(rows, columns=["lang", "phrase", "n"])
+
+        for lang, text in _chunks(frames):
+            if len(numbered.words) > MAX_WORDS:
+                yield from runs(0)
+                numbered, tries = Numbered(), {}
+            ids, hashes = numbered.read(lang, text)
+            fits = in_marks(marked.value, keys_of([hashes[:-1], hashes[1:]])) & (ids[:-1] > 0) & (ids[1:] > 0)
+            at = np.flatnonzero(fits)
+            trie = tries.setdefault(lang, PhraseTrie())
+            for size in (2, 3, 4):
                 trie.add(Counter(zip(*[ids[at + i].tolist() for i in range(size)])).items())
-            if trie.size > MAX_PHRASES:
-                yield from run(MAX_PHRASES // 2)
-        yield from run(0)
+                at = at[at + size < len(ids)]
+                at = at[fits[at + size - 1]]
+            if sum(trie.size for trie in tries.values()) > MAX_PHRASES:
+                yield from runs(MAX_PHRASES // 2 // len(tries))
+        yield from runs(0)
 
     return texts.mapInPandas(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
@@ -208,12 +258,11 @@ def find_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     texts = docs.select(lang.alias("lang"), "text").where("text IS NOT NULL")
     words = staged(count_words(texts), "collocation-words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = [words.where(F.col("n") >= least)]
-    for sizes, parts in (([2], 1), ([3, 4], 2)):
-        counted = count_phrases(texts, sizes, parts, mark(frequent[-1]))
-        frequent.append(staged(counted.where(F.col("n") >= least), "collocation-phrases"))
-    candidates = frequent[1].union(frequent[2]).withColumnRenamed("n", "a").withColumn("words", F.split("phrase", " "))
-    counts = frequent[0].union(frequent[1]).union(frequent[2])
+    frequent = words.where(F.col("n") >= least)
+    pairs = count_pairs(texts, mark(hash_words(frequent))).where(F.col("n") >= least)
+    phrases = staged(count_phrases(texts, mark(pairs)).where(F.col("n") >= least), "collocation-phrases")
+    candidates = phrases.withColumnRenamed("n", "a").withColumn("words", F.split("phrase", " "))
+    counts = frequent.union(phrases)
 
     # Where a candidate's first k words end, its rest begins.
     joined = lambda start, size: f"array_join(slice(words, {start}, {size}), ' ')"

@@ -1,11 +1,10 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-A frequent phrase consists of frequent words and frequent pairs.  So a first
-pass over the texts counts words, a second one counts hashes of pairs of
-frequent words, and a third one counts the phrases of which all pairs may be
-frequent.  Its tasks count in a shallow trie of word numbers with hash tables as
-leaves, and hand whole subtrees on as sorted runs when it grows too large; Spark
-merges the runs.
+All parts of a frequent phrase are frequent.  So a first pass over the texts
+counts words, the next two count hashes of pairs and triples with frequent parts
+only, and the last one counts the phrases that may still be frequent.  Its tasks
+count in a shallow trie of word numbers with hash tables as leaves, and hand
+whole subtrees on as sorted runs when it grows too large; Spark merges the runs.
 """
 
 from __future__ import annotations
@@ -31,8 +30,8 @@ BURST = 4096
 #: Phrases and distinct words that a task holds at a time.
 MAX_PHRASES = 300_000
 MAX_WORDS = 300_000
-#: Hashes of pairs that a task sorts and counts at a time.
-MAX_PAIRS = 2_000_000
+#: Hashes of phrases that a task sorts and counts at a time.
+MAX_KEYS = 2_000_000
 #: Bytes of text that a task looks through at a time, at least one text.
 CHUNK = 2_000_000
 #: Frequent phrases are marked in a table of so many bits, by their hash. A phrase that meets another's mark is only counted in vain.
@@ -182,8 +181,15 @@ def mark(keys: DataFrame) -> np.ndarray:
     return table
 
 
-def count_pairs(texts: DataFrame, marks: np.ndarray) -> DataFrame:
-    """``key, n`` for the pairs of neighbouring words that are both in ``marks``. Pairs with equal hashes are counted together."""
+def phrases_in(marks: np.ndarray, ids: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """Whether a phrase of ``size`` words that ``marks`` holds begins at each place."""
+    n = max(0, len(ids) - size + 1)
+    within = np.logical_and.reduce([ids[i:n + i] > 0 for i in range(size)])
+    return in_marks(marks, keys_of([hashes[i:n + i] for i in range(size)])) & within
+
+
+def count_keys(texts: DataFrame, size: int, marks: np.ndarray) -> DataFrame:
+    """``key, n`` for phrases of ``size`` words whose parts of one word less are in ``marks``. Phrases with equal hashes are counted together."""
     marked = texts.sparkSession.sparkContext.broadcast(marks)  # of fixed size
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,10 +205,10 @@ def count_pairs(texts: DataFrame, marks: np.ndarray) -> DataFrame:
             if len(numbered.words) > MAX_WORDS:
                 numbered = Numbered()
             ids, hashes = numbered.read(lang, text)
-            fits = in_marks(marked.value, keys_of([hashes])) & (ids > 0)
+            fits = phrases_in(marked.value, ids, hashes, size - 1)
             at = np.flatnonzero(fits[:-1] & fits[1:])
-            held.append(keys_of([hashes[at], hashes[at + 1]]))
-            if sum(map(len, held)) > MAX_PAIRS:
+            held.append(keys_of([hashes[at + i] for i in range(size)]))
+            if sum(map(len, held)) > MAX_KEYS:
                 yield from counted()
         if held:
             yield from counted()
@@ -211,7 +217,7 @@ def count_pairs(texts: DataFrame, marks: np.ndarray) -> DataFrame:
 
 
 def count_phrases(texts: DataFrame, marks: np.ndarray) -> DataFrame:
-    """``lang, phrase, n`` for the phrases of two to four words whose pairs of neighbouring words are all in ``marks``."""
+    """``lang, phrase, n`` for the pairs and triples of words in ``marks``, and for phrases of four words with both triples there."""
     marked = texts.sparkSession.sparkContext.broadcast(marks)  # of fixed size
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -228,13 +234,11 @@ def count_phrases(texts: DataFrame, marks: np.ndarray) -> DataFrame:
                 yield from runs(0)
                 numbered, tries = Numbered(), {}
             ids, hashes = numbered.read(lang, text)
-            fits = in_marks(marked.value, keys_of([hashes[:-1], hashes[1:]])) & (ids[:-1] > 0) & (ids[1:] > 0)
-            at = np.flatnonzero(fits)
+            pairs, triples = (phrases_in(marked.value, ids, hashes, size) for size in (2, 3))
             trie = tries.setdefault(lang, PhraseTrie())
-            for size in (2, 3, 4):
+            for size, fits in ((2, pairs), (3, triples), (4, triples[:-1] & triples[1:])):
+                at = np.flatnonzero(fits)
                 trie.add(Counter(zip(*[ids[at + i].tolist() for i in range(size)])).items())
-                at = at[at + size < len(ids)]
-                at = at[fits[at + size - 1]]
             if sum(trie.size for trie in tries.values()) > MAX_PHRASES:
                 yield from runs(MAX_PHRASES // 2 // len(tries))
         yield from runs(0)
@@ -259,8 +263,9 @@ def find_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     words = staged(count_words(texts), "collocation-words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = words.where(F.col("n") >= least)
-    pairs = count_pairs(texts, mark(hash_words(frequent))).where(F.col("n") >= least)
-    phrases = staged(count_phrases(texts, mark(pairs)).where(F.col("n") >= least), "collocation-phrases")
+    pairs = staged(count_keys(texts, 2, mark(hash_words(frequent))).where(F.col("n") >= least), "collocation-pairs")
+    triples = count_keys(texts, 3, mark(pairs)).where(F.col("n") >= least)
+    phrases = staged(count_phrases(texts, mark(pairs.union(triples))).where(F.col("n") >= least), "collocation-phrases")
     candidates = phrases.withColumnRenamed("n", "a").withColumn("words", F.split("phrase", " "))
     counts = frequent.union(phrases)
 

@@ -20,7 +20,7 @@ from ohlcflow.operators import indicators as I
 from ohlcflow.operators import regression as R
 from ohlcflow.plans import common as C
 from ohlcflow.plans.jobs import light_history_of
-from ohlcflow.schemas import BAR_COLUMNS, FEATURE_NAMES, INDICATOR_COLUMNS
+from ohlcflow.schemas import BAR_COLUMNS, FEATURE_NAMES, INDICATOR_SCHEMA
 from ohlcflow.sources import storage as S
 from ohlcflow.sources.requests import period_rows
 
@@ -51,7 +51,7 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     ind_path = S.table_path(spark, data_dir, "indicators")
     models_path = S.table_path(spark, data_dir, "models")
     S.write_table(I.indicators(bars), ind_path, ["symbol"])
-    first = spark.read.parquet(ind_path).select(*BAR_COLUMNS, *INDICATOR_COLUMNS).repartition("symbol")
+    first = S.read_table(spark, ind_path, INDICATOR_SCHEMA).repartition("symbol")
     symbols = first.select("symbol").distinct()
     S.write_table(model_table(first, symbols), models_path)
     return spark.read.parquet(models_path)

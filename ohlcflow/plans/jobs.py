@@ -8,7 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.columns import direction
@@ -16,11 +16,14 @@ from ohlcflow.functions.split import split_label
 from ohlcflow.operators import forecast as FC
 from ohlcflow.operators import indicators as I
 from ohlcflow.operators import regression as R
-from ohlcflow.operators.accuracy import walk_forward_accuracy
+from ohlcflow.operators import signals
+from ohlcflow.operators.accuracy import backtest, model_accuracy, walk_forward_accuracy
 from ohlcflow.plans import common as C
 from ohlcflow.schemas import BAR_COLUMNS, BAR_VALUE_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
 from ohlcflow.sources import bars as B
 from ohlcflow.sources import storage as S
+from ohlcflow.sources.bars import adjust_prices, sound_adjusted_bars
+from ohlcflow.sources.model_specs import read_model_specs
 from ohlcflow.sources.requests import period_rows, read_requests, requested_symbols
 
 SYMBOL = ["symbol"]
@@ -137,16 +140,24 @@ def light_history_of(rows: DataFrame) -> DataFrame:
 
 
 def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars with all prices on the scale of the adjusted close, so that a split is no price jump.
-
-    Symbols without any adjusted close keep their prices.
-    """
-    adjusts = F.max(F.col("adj_close").isNotNull()).over(Window.partitionBy("symbol"))
-    factor = F.when(F.col("close") != 0, F.col("adj_close") / F.col("close"))
-    prices = {c: F.when(F.col("_adjusts"), F.col(c) * factor).otherwise(F.col(c)) for c in ("open", "high", "low")}
-    prices["close"] = F.when(F.col("_adjusts"), F.col("adj_close")).otherwise(F.col("close"))
-    return C.bars(spark, data_dir).withColumn("_adjusts", adjusts).select(
-        "symbol", "date", *[column.alias(name) for name, column in prices.items()], "volume")
+    """Bars with all prices on the scale of the adjusted close, so that a split is no price jump."""
+    return adjust_prices(C.bars(spark, data_dir)).select("symbol", "date", "open", "high", "low", "close", "volume")
+
+
+def trading_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a symbol's moving averages cross or its close leaves the Bollinger bands, without split jumps and bad prints."""
+    return signals.trading_signals(sound_adjusted_bars(C.bars(spark, data_dir)))
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What investing by each day's next-close forecast would have returned, against holding the shares."""
+    return backtest(sound_adjusted_bars(C.bars(spark, data_dir)))
+
+
+def supplied_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every supplied model on the bars after its training, and on the days that all models of its symbol share."""
+    specs = read_model_specs(spark, C.source(data_dir, "model_specs"))
+    return model_accuracy(specs, C.bars(spark, data_dir))
 
 
 # ---------------------------------------------------------------- indicators

@@ -85,3 +85,5 @@ BAR_SCHEMA = T.StructType(
     [T.StructField("symbol", T.StringType()), T.StructField("date", T.DateType())]
     + [T.StructField(c, T.DoubleType()) for c in BAR_VALUE_COLUMNS]
 )
+
+INDICATOR_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in INDICATOR_COLUMNS])

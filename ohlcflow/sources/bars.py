@@ -9,7 +9,7 @@ per-symbol windows downstream need no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.columns import nan_to_null
@@ -140,3 +140,24 @@ def load_bars(spark: SparkSession, daily_bars_path: str | None, frames_path: str
     daily = read_daily_bars(spark, daily_bars_path) if daily_bars_path else None
     frames = read_provider_frames(spark, frames_path) if frames_path else None
     return scan_bars(daily, frames, partitioned=partitioned)
+
+
+def adjust_prices(bars: DataFrame) -> DataFrame:
+    """``bars`` with all prices on the scale of the adjusted close.
+
+    Symbols without any adjusted close keep their prices.
+    """
+    adjusts = F.max(F.col("adj_close").isNotNull()).over(Window.partitionBy("symbol"))
+    factor = F.when(F.col("close") != 0, F.col("adj_close") / F.col("close"))
+    price = {c: F.when(F.col("_adjusts"), F.col(c) * factor).otherwise(F.col(c)) for c in ("open", "high", "low")}
+    price["close"] = F.when(F.col("_adjusts"), F.col("adj_close")).otherwise(F.col("close"))
+    price["adj_close"] = price["close"]
+    return bars.withColumn("_adjusts", adjusts).withColumns(price).drop("_adjusts")
+
+
+def sound_adjusted_bars(bars: DataFrame) -> DataFrame:
+    """Adjusted bars whose close is positive and was within the day's range as given."""
+    given = F.col("close")
+    is_sound = (given > 0) & F.coalesce(given >= F.col("low"), F.lit(True)) & F.coalesce(given <= F.col("high"), F.lit(True))
+    adjusted = adjust_prices(bars.withColumn("_is_sound", is_sound))
+    return adjusted.where(F.col("_is_sound") & (F.col("close") > 0)).drop("_is_sound")

@@ -12,24 +12,18 @@ def read_model_specs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_SPECS_SCHEMA).parquet(path)
 
 
-def resolve_models(specs: DataFrame) -> DataFrame:
-    """Current model per symbol with nine coefficients in feature order.
+def known_coefficients(specs: DataFrame) -> DataFrame:
+    """``specs`` with nine ``coefficients`` in feature order, and ``n_unknown`` in place of ``feature_names``.
 
-    The current model has the greatest ``trained_at`` (ties: greatest
-    ``model_id``).  Feature names match the known features after trimming,
-    ignoring case; coefficients of repeated names add up, unknown names drop
-    out and are counted in ``n_unknown``.
+    Feature names match the known features after trimming, ignoring case;
+    coefficients of repeated names add up, unknown names drop out and are
+    counted.
     """
-    latest = specs.groupBy("symbol").agg(
-        F.max_by(F.struct("model_id", "intercept", "feature_names", "coefficients"),
-                 F.struct("trained_at", "model_id")).alias("m")
-    )
     pairs = F.arrays_zip(
-        F.transform(F.col("m.feature_names"), lambda n: F.lower(F.regexp_replace(n, r"^\s+|\s+$", ""))).alias("name"),
-        F.col("m.coefficients").alias("coef"),
+        F.transform("feature_names", lambda n: F.lower(F.regexp_replace(n, r"^\s+|\s+$", ""))).alias("name"),
+        F.col("coefficients").alias("coef"),
     )
-    staged = latest.select("symbol", F.col("m.model_id").alias("model_id"),
-                           F.col("m.intercept").alias("intercept"), pairs.alias("_pairs"))
+
     def matching(name: str):
         return lambda p: p["name"] == F.lit(name.lower())
 
@@ -39,5 +33,14 @@ def resolve_models(specs: DataFrame) -> DataFrame:
         coefs.append(F.aggregate(hits, F.lit(0.0), lambda acc, p: acc + F.coalesce(p["coef"], F.lit(0.0))))
     known = F.array(*[F.lit(n.lower()) for n in FEATURE_NAMES])
     n_unknown = F.size(F.filter(F.col("_pairs"), lambda p: ~F.array_contains(known, p["name"])))
-    return staged.select("symbol", "model_id", "intercept", F.array(*coefs).alias("coefficients"),
-                         n_unknown.cast("int").alias("n_unknown"))
+    return specs.withColumn("_pairs", pairs).withColumns(
+        {"coefficients": F.array(*coefs), "n_unknown": n_unknown.cast("int")}).drop("_pairs", "feature_names")
+
+
+def resolve_models(specs: DataFrame) -> DataFrame:
+    """Current model per symbol: the one with the greatest ``trained_at`` (ties: greatest ``model_id``)."""
+    latest = specs.groupBy("symbol").agg(
+        F.max_by(F.struct("model_id", "intercept", "feature_names", "coefficients"),
+                 F.struct("trained_at", "model_id")).alias("m")
+    )
+    return known_coefficients(latest.select("symbol", "m.*")).select("symbol", "model_id", "intercept", "coefficients", "n_unknown")

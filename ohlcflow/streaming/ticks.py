@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ohlcflow.operators.ticks import bad_tick_reason
 from ohlcflow.schemas import TICKS_SCHEMA
@@ -20,14 +21,33 @@ from ohlcflow.sources import storage as S
 from ohlcflow.sources.ticks import read_tick_stream
 from ohlcflow.streaming.live_ticker import OUTPUT_SCHEMA, live_ticker_updates, present_state
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 TICK_COLUMNS = ["symbol", "tick_id", "ts", "price", "size", "received_at"]
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> None:
     staged = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     S.overwrite_partitions(staged, path, partition_by + ["batch_id"])
 
 
+def start_with_disk_state(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query whose state lies on the executors' disks, as the tick_ids seen so far can outgrow their memory.
+
+    A query keeps the settings that it started with, so the session's own are put back.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE_CONF, before)
+
+
 def start_tick_ingest(spark: SparkSession, ticks_path: str, table: str, quarantine: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       file_name: str | None = None):
@@ -40,12 +60,10 @@ def start_tick_ingest(spark: SparkSession, ticks_path: str, table: str, quaranti
         classified = classified.withColumn("ts_date", F.to_date("ts"))
         good = classified.where(F.col("reason").isNull()).select(*TICK_COLUMNS, "ts_date")
         bad = classified.where(F.col("reason").isNotNull()).select(*TICK_COLUMNS, "reason", "ts_date")
-        _overwrite_batch(good, table, batch_id, ["ts_date"])
-        _overwrite_batch(bad, quarantine, batch_id, ["ts_date"])
+        overwrite_batch(good, table, batch_id, ["ts_date"])
+        overwrite_batch(bad, quarantine, batch_id, ["ts_date"])
 
-    writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_disk_state(unique.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def start_live_ticker(spark: SparkSession, ticks_path: str, table: str, checkpoint: str,
@@ -55,11 +73,9 @@ def start_live_ticker(spark: SparkSession, ticks_path: str, table: str, checkpoi
     updates = live_ticker_updates(read_tick_stream(spark, ticks_path, max_files_per_trigger, file_name))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table, batch_id, [])
+        overwrite_batch(batch, table, batch_id, [])
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_with_disk_state(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def latest_state(spark: SparkSession, table: str) -> DataFrame:
@@ -74,7 +90,7 @@ def ingested_ticks(spark: SparkSession, table: str) -> DataFrame:
     return S.read_table(spark, table, TICKS_SCHEMA).select(*TICK_COLUMNS)
 
 
-def _run(query) -> None:
+def run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -85,9 +101,9 @@ def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each call continues where the last one for the same folder ended.
     """
-    folder, name = _tick_source(spark, data_dir)
+    folder, name = tick_source(spark, data_dir)
     out = S.table_path(spark, data_dir, "ticks_ingest")
-    _run(start_tick_ingest(spark, folder, f"{out}/ticks", f"{out}/quarantine", f"{out}/_checkpoint",
+    run(start_tick_ingest(spark, folder, f"{out}/ticks", f"{out}/quarantine", f"{out}/_checkpoint",
                            max_files_per_trigger=1, file_name=name))
     return ingested_ticks(spark, f"{out}/ticks")
 
@@ -97,14 +113,14 @@ def live_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each call continues where the last one for the same folder ended.
     """
-    folder, name = _tick_source(spark, data_dir)
+    folder, name = tick_source(spark, data_dir)
     out = S.table_path(spark, data_dir, "live_ticker")
-    _run(start_live_ticker(spark, folder, f"{out}/state", f"{out}/_checkpoint", max_files_per_trigger=1,
+    run(start_live_ticker(spark, folder, f"{out}/state", f"{out}/_checkpoint", max_files_per_trigger=1,
                            file_name=name))
     return latest_state(spark, f"{out}/state")
 
 
-def _tick_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+def tick_source(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
     """Folder to watch and file-name filter for the tick table of a data folder.
 
     A folder of tick files is streamed as it is; a single Parquet file is

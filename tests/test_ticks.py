@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ohlcflow.operators import ticks as TK
 from ohlcflow.schemas import TICKS_SCHEMA
+from ohlcflow.streaming import band_alerts
 from ohlcflow.streaming import ticks as ST
 
 T0 = dt.datetime(2026, 12, 28, 14, 30)
@@ -71,9 +73,9 @@ def test_live_ticker_equals_batch_and_survives_restart(spark):
     half = len(rows) // 2
     # The first run sees only the first files, then stops; the second run resumes.
     write_in_pieces(spark, rows[:half], src, 3, prefix="early")
-    ST._run(ST.start_live_ticker(spark, src, out, ckpt, max_files_per_trigger=1))
+    ST.run(ST.start_live_ticker(spark, src, out, ckpt, max_files_per_trigger=1))
     write_in_pieces(spark, rows[half:] + rows[:5], src, 2, prefix="late")  # replays a few ticks
-    ST._run(ST.start_live_ticker(spark, src, out, ckpt, max_files_per_trigger=1))
+    ST.run(ST.start_live_ticker(spark, src, out, ckpt, max_files_per_trigger=1))
     state = ST.latest_state(spark, out).toPandas().set_index("symbol")
 
     ticks = TK.distinct_ticks(spark.createDataFrame(rows, TICKS_SCHEMA))
@@ -93,8 +95,28 @@ def test_tick_ingest_dedupes_and_quarantines(spark):
     src = os.path.join(root, "feed")
     write_in_pieces(spark, rows, src, 3)
     table, quarantine = os.path.join(root, "t"), os.path.join(root, "q")
-    ST._run(ST.start_tick_ingest(spark, src, table, quarantine, os.path.join(root, "c"), max_files_per_trigger=1))
+    ST.run(ST.start_tick_ingest(spark, src, table, quarantine, os.path.join(root, "c"), max_files_per_trigger=1))
     got = ST.ingested_ticks(spark, table)
     assert got.count() == got.select("tick_id").distinct().count() == 4 + 52 - 0
     bad = spark.read.parquet(quarantine).select("tick_id", "reason").orderBy("tick_id").collect()
     assert [(r["tick_id"], r["reason"]) for r in bad] == [(9, "null_price"), (10, "non_positive_price")]
+
+
+def test_band_alerts_survive_restart_and_late_ticks(spark):
+    day, noon = dt.date(2024, 5, 6), dt.datetime(2024, 5, 6, 12)
+    bands = spark.createDataFrame([("A", day - dt.timedelta(days=3), 20.0, 10.0), ("A", day - dt.timedelta(days=9), 2.0, 1.0),
+                                   ("A", day, 5.0, 4.0)], "symbol string, date date, bb_upper double, bb_lower double")
+    tick = lambda i, price, minutes, symbol="A": (symbol, i, noon + dt.timedelta(minutes=minutes), price, 1, noon)
+    rows = [tick(1, 21.0, 5), tick(2, 20.0, 1), tick(3, 9.0, 2), tick(4, 99.0, 0, "B"), tick(5, None, 0),
+            tick(6, 25.0, 3), tick(1, 21.0, 5), tick(7, 15.0, 0), tick(8, 22.0, 3), tick(9, 4.5, 1440)]
+    root = tempfile.mkdtemp(prefix="alerts-")
+    source, table, checkpoint = (os.path.join(root, name) for name in ("feed", "alerts", "checkpoint"))
+    for name, part in (("early", rows[:5]), ("late", rows[5:])):
+        write_in_pieces(spark, part, source, 2, prefix=name)
+        ST.run(band_alerts.start_band_alerts(spark, source, bands, table, checkpoint, max_files_per_trigger=1))
+    found = {(r.date, r.side): tuple(r)[3:] for r in band_alerts.alerts(spark, table).collect()}
+    assert found == {(day, "upper"): (20.0, noon + dt.timedelta(minutes=3), 6, 25.0, 3),
+                     (day, "lower"): (10.0, noon + dt.timedelta(minutes=2), 3, 9.0, 1)}
+    assert spark.conf.get(ST.STATE_STORE_CONF) != ST.DISK_STATE_STORE
+    kinds = [json.loads(line)["conf"][ST.STATE_STORE_CONF] for line in open(f"{checkpoint}/offsets/0") if "conf" in line]
+    assert kinds == [ST.DISK_STATE_STORE]

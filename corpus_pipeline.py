@@ -58,8 +58,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = byte_bpe.encode_texts(docs, ranks, keep_text=True)
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-        (byte_bpe.decode_ids(F.col("ids"), ranks) == F.encode("text", "UTF-8")).alias("is_exact"))
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "ids",
+        (byte_bpe.decode_tokens(F.col("tokens"), ranks) == F.encode("text", "UTF-8")).alias("is_exact"))
 
 
 STAGES = [

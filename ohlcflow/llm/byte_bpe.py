@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from ohlcflow.functions.shipping import ship_package
 
 #: The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words that a task remembers at a time.
-MAX_KNOWN_WORDS = 1_000_000
+#: Distinct words that a Python worker remembers at a time, with the space before them and without.
+MAX_KNOWN_WORDS = 800_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -90,7 +90,7 @@ def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row: its token ids as little-endian unsigned 32-bit integers.
+    """``doc_id``, ``tokens`` (the token ids) and ``ids`` (the same as little-endian unsigned 32-bit integers) of every row.
 
     ``keep_text`` adds the encoded ``text``.
 
@@ -98,30 +98,31 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Fal
     and all kept; other columns are ignored.
     """
     ship_package()
-    ranks = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary file
-
-    kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "ids": "binary"} | ({"text": "string"} if keep_text else {})
-    columns = list(kinds)
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(ranks.value)
-        for frame in frames:
-            yield frame.assign(ids=[encoder(text) for text in frame["text"]])[columns]
-
+    # As large as the vocabulary file. A Python worker keeps the value for all its tasks, and with it the words encoded so far.
+    kept = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "encode" not in kept.value:
+            kept.value["encode"] = text_encoder(kept.value["ranks"])
+        encoder = kept.value["encode"]
+        for batch in batches:
+            ids = [encoder(text) for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            texts = [batch.column("text")] if keep_text else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens, pa.array(ids, pa.binary()), *texts],
+                                             ["doc_id", "tokens", "ids", "text"][:3 + keep_text])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(encode, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
-
-
-def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The UTF-8 bytes of packed token ids."""
-    ship_package()
-    pieces = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
+    return texts.mapInArrow(encode, f"doc_id {kind}, tokens array<int>, ids binary" + ", text string" * keep_text)
 
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        return pd.Series([b"".join([pieces[i] for i in np.frombuffer(x, "<u4").tolist()]) for x in packed])
 
-    return decode(ids)
+def decode_tokens(tokens: Column, ranks: dict[bytes, int]) -> Column:
+    """The UTF-8 bytes of an array of token ids."""
+    pieces = [token.hex() for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
+    table = F.split(F.lit(",".join(pieces)), ",")
+    return F.unhex(F.array_join(F.transform(tokens, lambda token: F.get(table, token)), ""))
 
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -129,5 +130,5 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks)
     return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_tokens(F.col("tokens"), ranks), 256).alias("decoded_sha256"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import zlib
@@ -52,11 +53,21 @@ def test_byte_bpe_ids_equal_the_library(ranks):
 
 def test_byte_bpe_round_trip(spark, ranks):
     encoded = byte_bpe.encode_texts(documents(spark, ODD), ranks)
-    decoded = encoded.select("doc_id", byte_bpe.decode_ids(F.col("ids"), ranks).cast("string").alias("text")).orderBy("doc_id")
+    decoded = encoded.select("doc_id", byte_bpe.decode_tokens(F.col("tokens"), ranks).cast("string").alias("text")).orderBy("doc_id")
     assert [r["text"] for r in decoded.collect()] == [t or "" for t in ODD]
     assert byte_bpe.encode_texts(documents(spark, []), ranks).collect() == []
 
 
+def test_byte_bpe_of_a_table(spark, ranks, tmp_path):
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [*ODD, *mixed(50)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = byte_bpe.byte_bpe(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        ids = library.encode_ordinary(text or "")
+        assert tuple(row)[1:] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+
+
 def test_word_ids_equal_the_library(tokenizer):
     texts = [*mixed(3000), *(t or "" for t in ODD)]
     for text, ids in zip(texts, token_files.text_encoder(tokenizer)(texts)):

@@ -30,6 +30,8 @@ BB_WINDOW = 20
 BB_WIDTH = 2.0
 RSI_WINDOW = 14
 RSI_NEUTRAL = 50.0
+#: Longer windows are joined from windows of so many rows, where their length is a multiple of it.
+PIECE = MA_FAST
 
 
 def by_symbol(key: str | list[str] = "symbol", order: str | list[str] = "date") -> WindowSpec:
@@ -65,9 +67,25 @@ def gain_loss(df: DataFrame, change: str = "change") -> DataFrame:
 
 def moving_average(df: DataFrame, windows: dict[str, int] | None = None, key: str = "symbol",
                    order: str = "date", value: str = "close") -> DataFrame:
-    """Simple means of up to n values (NULLs skipped; NULL when the frame has none)."""
+    """Simple means of up to n values (NULLs skipped; NULL when the frame has none).
+
+    A window of 200 rows is four of 50 rows that follow each other, so a row
+    costs 50 additions instead of 200.  As nothing is ever subtracted, the sums
+    stay as precise as plain ones.
+    """
     windows = windows or {"ma50": MA_FAST, "ma200": MA_SLOW, "ma20": BB_WINDOW}
-    return df.withColumns({name: F.avg(value).over(trailing(n, key, order)) for name, n in windows.items()})
+    joined = {name: n for name, n in windows.items() if n > PIECE and n % PIECE == 0}
+    out = df.withColumns({name: F.avg(value).over(trailing(n, key, order)) for name, n in windows.items() if name not in joined})
+    if not joined:
+        return out
+    rows, piece = by_symbol(key, order), trailing(PIECE, key, order)
+    out = out.withColumns({"_sum": F.sum(value).over(piece), "_count": F.count(value).over(piece)})
+
+    def total(part: str, n: int) -> Column:
+        return sum((F.coalesce(F.lag(part, i).over(rows), F.lit(0)) for i in range(PIECE, n, PIECE)), F.coalesce(part, F.lit(0)))
+
+    return out.withColumns({name: F.when(total("_count", n) > 0, total("_sum", n) / total("_count", n))
+                            for name, n in joined.items()}).drop("_sum", "_count")
 
 
 def avg_gain_loss(df: DataFrame, n: int = RSI_WINDOW, key: str = "symbol", order: str = "date") -> DataFrame:
@@ -117,16 +135,13 @@ def raw_indicators(df: DataFrame, key: str = "symbol", order: str = "date", valu
     staged = _with_change(df, key, order, value)
     w14 = trailing(RSI_WINDOW, key, order)
     full = F.row_number().over(by_symbol(key, order)) >= RSI_WINDOW
-    mid = F.avg(value).over(trailing(BB_WINDOW, key, order))
     std = F.coalesce(F.stddev_samp(value).over(trailing(BB_WINDOW, key, order)), F.lit(0.0))
     out = staged.withColumns({
-        "ma50": F.avg(value).over(trailing(MA_FAST, key, order)),
-        "ma200": F.avg(value).over(trailing(MA_SLOW, key, order)),
         "_avg_gain": F.when(full, F.avg("_gain").over(w14)),
         "_avg_loss": F.when(full, F.avg("_loss").over(w14)),
-        "bb_mid": mid,
         "bb_std": std,
     })
+    out = moving_average(out, {"ma50": MA_FAST, "ma200": MA_SLOW, "bb_mid": BB_WINDOW}, key, order, value)
     out = out.withColumns({
         "rsi": rsi_from_means(F.col("_avg_gain"), F.col("_avg_loss")),
         "bb_upper": F.col("bb_mid") + F.lit(BB_WIDTH) * F.col("bb_std"),

@@ -18,6 +18,7 @@ from ohlcflow.operators import indicators as I
 from ohlcflow.operators import regression as R
 from ohlcflow.operators import signals
 from ohlcflow.operators.accuracy import backtest, model_accuracy, walk_forward_accuracy
+from ohlcflow.operators.peers import closest_peers, daily_returns
 from ohlcflow.plans import common as C
 from ohlcflow.schemas import BAR_COLUMNS, BAR_VALUE_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
 from ohlcflow.sources import bars as B
@@ -149,6 +150,11 @@ def trading_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.trading_signals(sound_adjusted_bars(C.bars(spark, data_dir)))
 
 
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten symbols whose daily returns move most closely with each symbol's own, so that overlapping holdings show."""
+    return closest_peers(daily_returns(sound_adjusted_bars(C.bars(spark, data_dir))))
+
+
 def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What investing by each day's next-close forecast would have returned, against holding the shares."""
     return backtest(sound_adjusted_bars(C.bars(spark, data_dir)))

@@ -103,4 +103,5 @@ def test_a_late_bar_does_not_undo_its_correction(spark):
                                      (4, "D", day, "delete", *[None] * 6, at(4))],
                                     "update_id long, symbol string, date date, action string, " + ", ".join(f"{c} double" for c in BAR_VALUE_COLUMNS) + ", updated_at timestamp")
     found = past_states(bars, updates).orderBy("symbol", "until").collect()
-    assert [(r["symbol"], r["since"], r["until"], r["change"]) for r in found] == [("A", None, at(2), "added"), ("B", at(1), at(4), "removed")]
+    assert [(r["symbol"], r["since"], r["until"], r["change"]) for r in found] == [
+        ("A", None, at(2), "added"), ("B", at(1), at(4), "removed"), ("C", None, at(1), "added")]

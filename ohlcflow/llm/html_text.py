@@ -3,8 +3,9 @@
 The text of a page is cut into blocks, each with the path of tags from the root
 to it.  Content paths hold long, punctuated blocks: text length and punctuation
 are averaged per path, smoothed over neighbouring blocks, fused and compared with
-a threshold.  The element that holds the blocks above it is the main content,
-and all of its blocks are returned, short ones too.  Elements that the page
+a threshold.  The element that holds the blocks above it is the main content.
+Inside it, paths below the threshold are left out if they end in several links,
+as those of menus do; headings and other short blocks stay.  Elements that the page
 itself marks as navigation, advert, form and the like never count.  Class names
 and ids mark less surely: "has-sidebar" may name the wrapper of the article.  A
 name that would set the main content aside is ignored on that page.
@@ -13,6 +14,7 @@ name that would set the main content aside is ignored on that page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -40,6 +42,8 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",),
 #: Elements beyond which an end tag or an implied end has no effect.
 SCOPES = frozenset("html body article main section table ul ol dl div blockquote".split())
 MAIN = frozenset(("article", "main"))
+#: The path of a block ends in a link if this share of its text is linked.
+LINKED = 0.8
 #: Blocks count as content from this share of the page's highest fused ratio.
 THRESHOLD = 0.3
 
@@ -55,15 +59,21 @@ class _Blocks(HTMLParser):
         self.parents, self.tags, self.known = [0], [""], {}  # of each distinct path
         self.open = [("", 0, False, frozenset())]  # tag, path, whether it is set aside, names that would set it aside
         self.blocks: list[tuple[int, str, frozenset[str]]] = []
+        self.links: Counter[int] = Counter()  # of each path that ends in a link
         self.mains: list[tuple[str, frozenset[str]]] = []  # tag of each article and main element of the page's own, names around it
         self.text: list[str] = []
+        self.linked: list[str] = []
+        self.new_links = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text and not self.open[-1][2]:
             path = next(path for tag, path, *_ in reversed(self.open) if tag not in INLINE)
+            if self.linked and len(" ".join("".join(self.linked).split())) >= LINKED * len(text):
+                path = self._path(path, "a")
+                self.links[path] += self.new_links
             self.blocks.append((path, text, self.open[-1][3]))
-        self.text = []
+        self.text, self.linked, self.new_links = [], [], 0
 
     def _path(self, parent: int, tag: str) -> int:
         if (parent, tag) not in self.known:
@@ -98,6 +108,7 @@ class _Blocks(HTMLParser):
             is_aside = parent[2] or is_aside
             if tag in MAIN and not is_aside and not names and OTHER_ARTICLES.isdisjoint(_NAME.findall(" ".join(parent[3]))):
                 self.mains.append((tag, parent[3]))
+            self.new_links += tag == "a"
             self.open.append((tag, self._path(parent[1], tag), is_aside, parent[3] | names if names else parent[3]))
 
     def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -130,6 +141,11 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        for tag, *_ in reversed(self.open):
+            if tag == "a":
+                self.linked.append(data)
+            if tag not in INLINE or tag == "a":
+                break
 
 
 def path_ratios(paths: list[int], texts: list[str]) -> np.ndarray:
@@ -180,6 +196,7 @@ def main_text(html: str) -> str:
         return ""
     paths, texts, _ = map(list, zip(*page.blocks))
     ratios = path_ratios(paths, texts)
+    content = {path for path, ratio in zip(paths, ratios) if ratio >= THRESHOLD * ratios.max()}
 
     def line(path: int) -> list[int]:
         steps = [path]
@@ -192,10 +209,11 @@ def main_text(html: str) -> str:
     root = next((path for path in best if page.tags[path] in MAIN), None)
     if root is None:
         common = best
-        for path in {path for path, ratio in zip(paths, ratios) if ratio >= THRESHOLD * ratios.max()}:
+        for path in content:
             common = [a for a, b in zip(common, line(path)) if a == b]
         root = common[-1] if len(common) < len(best) or len(best) == 1 else page.parents[common[-1]]
     inside = {path for path in set(paths) if root in line(path)}
+    inside -= {path for path in inside - content if page.links[path] > 1}
     return " ".join(text for path, text in zip(paths, texts) if path in inside)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.llm import byte_bpe, decontamination, line_dedup, near_duplicates, quality
-from ohlcflow.llm.staging import staged
+from ohlcflow.llm.staging import staged, unused
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,15 +27,17 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     from the corpus.  Of each such text the document with the smallest id stays
     as it is, and the others go.
     """
-    cut = line_dedup.drop_common_lines(docs.withColumn("_whole", F.col("text")))
-    is_lost = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
+    whole, is_lost, key = (unused(name, docs.columns) for name in ("_whole", "_lost", "_key"))
+    cut = line_dedup.drop_common_lines(docs.withColumn(whole, F.col("text")))
+    lost = (F.col("n_dropped") > 0) & (F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) == "")
+    text = F.when(F.col(is_lost), F.col(whole)).otherwise(F.col("text"))
     cut = staged(
-        cut.withColumn("_lost", is_lost).withColumn("text", F.when(F.col("_lost"), F.col("_whole")).otherwise(F.col("text")))
-        .select(*docs.columns, "_lost", F.when(F.col("_lost"), F.sha2("_whole", 256)).alias("_key")), "cut-documents")
-    lost = cut.where("_lost")
-    first = lost.groupBy(F.col("_key").alias("_first_key")).agg(F.min("doc_id").alias("_first_id"))
-    is_first = (F.col("_key") == F.col("_first_key")) & F.col("doc_id").eqNullSafe(F.col("_first_id"))
-    kept = cut.where("NOT _lost").union(lost.join(first, is_first, "left_semi"))
+        cut.withColumn(is_lost, lost).withColumn("text", text)
+        .select(*docs.columns, is_lost, F.when(F.col(is_lost), F.sha2(whole, 256)).alias(key)), "cut-documents")
+    lost = cut.where(F.col(is_lost))
+    first = lost.groupBy(F.col(key).alias("first_key")).agg(F.min("doc_id").alias("first_id")).alias("first")
+    is_first = (F.col(key) == F.col("first.first_key")) & F.col("lost.doc_id").eqNullSafe(F.col("first.first_id"))
+    kept = cut.where(~F.col(is_lost)).union(lost.alias("lost").join(first, is_first, "left_semi"))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(docs.columns)

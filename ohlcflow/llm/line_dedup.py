@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ohlcflow.llm.staging import staged
+from ohlcflow.llm.staging import staged, unused
 from ohlcflow.llm.text import lower_ascii
 
 MIN_DOCS = 10
@@ -97,19 +97,20 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int =
     ``n_lines`` and ``n_dropped`` of the input are replaced.
     """
     common = common_lines(docs, min_docs, batches)
+    found_in, shared, left = (unused(name, docs.columns) for name in ("_found_in", "_shared", "_left"))
     found = (
         docs.select("doc_id", F.explode(_distinct_hashes(F.col("text"))).alias("line"))
-        .join(common, "line").groupBy(F.col("doc_id").alias("_found_in")).agg(F.collect_set("line").alias("_common"))
+        .join(common, "line").groupBy(F.col("doc_id").alias(found_in)).agg(F.collect_set("line").alias(shared))
     )
     lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", _line_hash(line)), F.lit(False)))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found_in")), "left")
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(shared, _line_hash(line)), F.lit(False)))
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col(found_in)), "left")
     return (
-        joined.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
+        joined.withColumn(left, F.when(F.col(shared).isNotNull(), kept))
         .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.coalesce("text", F.lit(""))))
-        .drop("_found_in", "_common", "_kept")
+        .withColumn("n_dropped", F.coalesce(F.col("n_lines") - F.size(left), F.lit(0)).cast("long"))
+        .withColumn("text", F.when(F.col(left).isNotNull(), F.array_join(left, "\n")).otherwise(F.coalesce("text", F.lit(""))))
+        .drop(found_in, shared, left)
     )
 
 

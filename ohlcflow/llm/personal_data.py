@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.shipping import ship_package
-from ohlcflow.llm.spans import SPANS, count_of, listed, overlaps, span
+from ohlcflow.llm.spans import SPANS, apart, count_of, listed, span
 from ohlcflow.llm.staging import staged
 
 KINDS = ["email", "ip", "card", "phone", "number"]
@@ -161,7 +161,7 @@ def scan_personal_data(docs: DataFrame) -> DataFrame:
             for text in frame["text"]:
                 base = find_patterns(text)
                 numbers = [span(m.start(), 4, m.end()) for m in _CANDIDATE.finditer(text)] if _DIGIT.search(text) else []
-                numbers = [s for s in numbers if not overlaps(s["start"], s["end"], base)]
+                numbers = apart(numbers, base)
                 bases.append(base)
                 seen.append([s | label(text, s["start"], s["end"]) for s in [*numbers, *(b for b in base if b["kind"] >= 2)]])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "base": bases, "seen": seen})

@@ -3,8 +3,8 @@
 The values found by the fixed patterns are labelled credentials.  Their formats
 (strings of character classes) form a prefix tree, whose states are merged while
 their continuations are statistically compatible.  The result is a probabilistic
-automaton.  It scores every other credential-like string of the corpus, and those
-that it finds as likely as the labelled ones are added.
+automaton.  It scores every credential-like string of the corpus, those found by
+the patterns included, and others as likely as the labelled ones are added.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.shipping import ship_package
-from ohlcflow.llm.spans import SPANS, count_of, listed, overlaps, span
+from ohlcflow.llm.spans import apart, count_of, listed, span
 from ohlcflow.llm.staging import staged
 
 KINDS = ["assign", "access", "hex", "format"]
 #: The automaton is fitted on so many distinct formats at most, chosen by their hash.
 MAX_LABELLED = 2000
+#: Longer formats are scored, but not learned from.
+MAX_LEARNED_CHARS = 256
 #: Confidence of the test that keeps two states apart.
 ALPHA = 0.05
 #: Share of labelled formats that the likelihood threshold admits.
@@ -41,7 +43,7 @@ _CLASSES = str.maketrans(
 
 
 def find_patterns(text: str) -> tuple[list[dict[str, int]], list[str]]:
-    """The spans of the fixed patterns, and the formats of the values in them."""
+    """The spans of the fixed patterns, and the format of the value in each."""
     found, formats = [], []
     lower = text.lower()
     for match in _ASSIGN.finditer(text) if any(word in lower for word in _KEYWORDS) else ():
@@ -55,10 +57,11 @@ def find_patterns(text: str) -> tuple[list[dict[str, int]], list[str]]:
     return found, formats
 
 
-def find_candidates(text: str, found: list[dict[str, int]]) -> list[dict]:
-    """Other strings of 16 or more credential characters with a letter and a digit."""
-    return [{"start": m.start(), "end": m.end(), "format": m[0].translate(_CLASSES)} for m in _CANDIDATE.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not overlaps(m.start(), m.end(), found)]
+def find_candidates(text: str, found: list[dict[str, int]]) -> tuple[list[dict[str, int]], list[str]]:
+    """Other strings of 16 or more credential characters with a letter and a digit, and their formats."""
+    others = apart([span(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text)
+                    if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])], found)
+    return others, [text[s["start"]:s["end"]].translate(_CLASSES) for s in others]
 
 
 class Automaton:
@@ -140,47 +143,52 @@ class Automaton:
 
 
 def scan_secrets(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, base, spans`` per row: what the fixed patterns find, and that with the inferred formats.
-
-    Null and empty texts have no spans.  Repeated rows give equal rows.  Values
-    never leave the scan, only their formats do.
+    """``doc_id, base, spans, likelihoods`` per row.
+
+    ``base`` is what the fixed patterns find, ``spans`` that and the strings that
+    the automaton adds, both by start.  ``likelihoods`` has the automaton's mean
+    log-likelihood of a character for each of ``spans``: a low one marks a value
+    unlike the other credentials, such as a placeholder.  Null and empty texts
+    have no spans.  Repeated rows give equal rows.  Values never leave the scan,
+    only their formats do.
     """
     ship_package()
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [find_patterns(text) for text in frame["text"]]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "base": [spans for spans, _ in found], "labelled": [formats for _, formats in found],
-                "candidates": [find_candidates(text, spans) for text, (spans, _) in zip(frame["text"], found)]})
+            rows = []
+            for text in frame["text"]:
+                base, formats = find_patterns(text)
+                others, other_formats = find_candidates(text, base)
+                strings = [s | {"format": f} for s, f in zip([*base, *others], [*formats, *other_formats])]
+                rows.append(sorted(strings, key=lambda s: (s["start"], s["kind"])))
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "strings": rows})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scanned = staged(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-            scan, f"doc_id {id_type}, base {SPANS}, labelled array<string>, candidates array<struct<start:int,end:int,format:string>>"),
-        "secret-candidates")
-    labelled = scanned.select(F.explode("labelled").alias("format")).distinct().orderBy(F.xxhash64("format"), "format").limit(max_labelled)
-    formats = [row["format"] for row in labelled.collect()]
-    if not formats:
-        return scanned.select("doc_id", "base", F.col("base").alias("spans"))
-    automaton = Automaton(formats)
+            scan, f"doc_id {id_type}, strings array<struct<start:int,kind:int,end:int,format:string>>"), "secret-candidates")
+    labelled = (scanned.select(F.inline("strings")).where((F.col("kind") < 3) & (F.length("format") <= MAX_LEARNED_CHARS))
+                .select("format").distinct().orderBy(F.xxhash64("format"), "format").limit(max_labelled))
+    automaton = Automaton(formats := [row["format"] for row in labelled.collect()])
     scores = sorted(map(automaton.score, formats))
-    threshold = scores[int(len(scores) * (1 - ADMITTED))]
+    threshold = scores[int(len(scores) * (1 - ADMITTED))] if scores else math.inf
 
-    @F.pandas_udf("array<boolean>")
-    def likely(candidates: pd.Series) -> pd.Series:
-        return candidates.map(lambda formats: [automaton.score(f) >= threshold for f in formats])
+    @F.pandas_udf("array<double>")
+    def score(formats: pd.Series) -> pd.Series:
+        return formats.map(lambda formats: [automaton.score(f) for f in formats])
 
-    added = F.filter(F.arrays_zip("candidates", F.col("likely")), lambda c: c["likely"])
-    added = F.transform(added, lambda c: F.struct(
-        c["candidates"]["start"].alias("start"), F.lit(3).alias("kind"), c["candidates"]["end"].alias("end")))
-    return (scanned.withColumn("likely", likely(F.col("candidates.format")))
-            .select("doc_id", "base", F.concat("base", added).alias("spans")))
+    place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
+    scored = F.transform("strings", lambda s, i: F.struct(place(s).alias("span"), F.get("scores", i).alias("score")))
+    is_secret = lambda s: (s["span"]["kind"] < 3) | (s["score"] >= threshold)
+    found = scanned.withColumn("scores", score(F.col("strings.format"))).select("doc_id", F.filter(scored, is_secret).alias("found"))
+    return found.select("doc_id", F.filter("found.span", lambda s: s["kind"] < 3).alias("base"), F.col("found.span").alias("spans"),
+                        F.col("found.score").alias("likelihoods"))
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials."""
+    """Where each document holds credentials, and how likely the format of each is among them."""
     base = F.col("base")
     return scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
         "doc_id", *[count_of(base, i).alias(f"n_{name}") for i, name in enumerate(KINDS[:3])],
-        F.sha2(listed(base, KINDS), 256).alias("base_sha256"), listed(F.col("spans"), KINDS).alias("spans"))
+        F.sha2(listed(base, KINDS), 256).alias("base_sha256"), listed(F.col("spans"), KINDS).alias("spans"), "likelihoods")

@@ -12,8 +12,19 @@ def span(start: int, kind: int, end: int) -> dict[str, int]:
     return {"start": start, "kind": kind, "end": end}
 
 
-def overlaps(start: int, end: int, spans: list[dict[str, int]]) -> bool:
-    return any(start < s["end"] and s["start"] < end for s in spans)
+def apart(spans: list[dict[str, int]], taken: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Those of ``spans`` that overlap none of ``taken``.
+
+    ``spans`` are in order and don't overlap each other, so one pass over both lists does.
+    """
+    taken, i, reach, free = sorted(taken, key=lambda s: s["start"]), 0, 0, []
+    for s in spans:
+        while i < len(taken) and taken[i]["start"] < s["end"]:
+            reach = max(reach, taken[i]["end"])
+            i += 1
+        if reach <= s["start"]:
+            free.append(s)
+    return free
 
 
 def count_of(spans: Column, kind: int) -> Column:

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame
 from ohlcflow.sources.storage import shared_dir
 
 
+def unused(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until no column in ``taken`` has it."""
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a folder of its own and return the reread table.
 

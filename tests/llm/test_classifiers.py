@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from ohlcflow.llm import personal_data, quality, secret_scan
+from ohlcflow.llm.spans import apart, span
 from tests.llm.helpers import ODD, documents, prose
 
 # Made-up fragments of credentials and addresses.
@@ -66,6 +67,31 @@ def test_inferred_formats_find_unnamed_credentials(spark):
     assert secret_scan.scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_automaton_scores_every_secret(spark):
+    chosen = random.Random(9)
+    key = lambda: "".join(chosen.choice("0123456789abcdef") for _ in range(32))
+    texts = [f"token = {key()}" for _ in range(50)] + ["token = change.me_to.yours_or.fail"]  # made up
+    found = secret_scan.scan_secrets(documents(spark, texts)).orderBy("doc_id").collect()
+    assert all(len(r["spans"]) == len(r["likelihoods"]) for r in found)
+    assert found[50]["likelihoods"][0] < min(r["likelihoods"][0] for r in found[:50])
+
+
+def test_spans_apart_from_others():
+    chosen = random.Random(3)
+    for _ in range(300):
+        cuts = sorted(chosen.sample(range(40), 8))
+        own = [span(a, 0, b) for a, b in zip(cuts[::2], cuts[1::2])]
+        taken = [span(a, 1, a + chosen.randint(1, 9)) for a in chosen.choices(range(40), k=chosen.randint(0, 4))]
+        assert apart(own, taken) == [s for s in own if not any(s["start"] < t["end"] and t["start"] < s["end"] for t in taken)]
+
+
+def test_dense_long_texts_take_one_pass(spark):
+    # Made-up numbers and keys.
+    texts = ["+1 212 555 0100 and (212) 555-0101, a1b2c3d4e5f6a7b8c9, token=abcdef0123456789 " * 60_000]
+    for scan in (personal_data.scan_personal_data, secret_scan.scan_secrets):
+        assert len(scan(documents(spark, texts)).first()["base"]) == 60_000
+
+
 def test_automaton_merges_repetition():
     automaton = secret_scan.Automaton(["0" * n for n in range(20, 30)] * 20)
     assert automaton.score("0" * 25) > automaton.score("0z" * 12)

@@ -24,6 +24,12 @@ def test_common_lines_go_from_every_document(spark):
     assert line_dedup.drop_common_lines(documents(spark, [])).collect() == []
 
 
+def test_helper_columns_do_not_clash(spark):
+    docs = documents(spark, [f"shared\n{i}" for i in range(12)]).withColumnsRenamed({"bits": "_shared", "score": "_Left", "size": "_found_in"})
+    found = line_dedup.drop_common_lines(docs).orderBy("doc_id").collect()
+    assert [(r["text"], r["_shared"], r["_Left"], r["_found_in"]) for r in found] == [(str(i), "b", "s", "z") for i in range(12)]
+
+
 @pytest.mark.parametrize("batches", [1, 7])
 def test_the_number_of_batches_does_not_matter(spark, batches):
     docs = documents(spark, [f"a\n{i % 3}\n{i % 2}" for i in range(30)])
@@ -90,6 +96,20 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "A longer sentence, with commas, that says a little more than the menu does. " * 3
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<ul><li><a href=/>Home</a><li><a href=/s>Shop</a><li><a href=/c>Contact</a></ul><h1>Title</h1><p>{LONG}<ul><li>One<li>Two</ul>", f"Title {LONG}One Two"),
+    (f"<h1><a href=/t>Title</a></h1><p>{LONG}<p><a href=/m>The study</a></p><div><a>Next</a> | <a>Previous</a></div>", f"Title {LONG}The study"),
+    (f"<p>{LONG}<p>See <a>this</a> and <a>that</a>.", f"{LONG}See this and that."),
+    ("<ul><li><a>Home</a><li><a>Shop</a></ul>", "Home Shop"),
+])
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_link_lists_leave_the_main_content(page, text, around):
+    assert html_text.main_text(f"<body><{around}>{page}</{around}>") == text
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>x</p>", "old"), (2, "<p>x</p>", "old")], "page_id long, html string, text string")
     assert [r["text"] for r in html_text.extract_main_text(pages).orderBy("page_id").collect()] == ["", "x", "x"]

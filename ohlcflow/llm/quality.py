@@ -4,7 +4,8 @@ Two classifiers look at a document from different sides: one at its text, one at
 its metadata.  Both start from the labelled documents.  In each round, each one
 labels the unlabelled documents that it is sure about, and the other learns from
 them.  At last both are calibrated and combined on labelled documents that were
-held out, and score the whole corpus.
+held out, and score the whole corpus.  All documents take part, and all fitting is
+done where their features lie: only weights reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcflow.functions.shipping import ship_package
-from ohlcflow.llm.staging import staged
+from ohlcflow.llm.staging import staged, unused
 
-#: The classifiers learn from so many labelled and unlabelled documents at most, chosen by the hash of their id.
-MAX_LABELLED = 12_000
-MAX_UNLABELLED = 4_000
+#: One labelled document in so many is held out to combine the classifiers.
+HELD_OUT = 4
+RIDGE = 1e-4
 #: Words whose presence is a feature: those that tell the labels apart best.
 TELLING_WORDS = 150
 ROUNDS = 3
@@ -44,7 +47,7 @@ def text_features(text: str, telling: list[str]) -> list[float]:
     repeated = sum(map(str.__eq__, words, words[1:]))
     found = {word.lower() for word in distinct}
     return [
-        1.0, np.log1p(len(words)) / 10, sum(map(len, words)) / n / 10, len(distinct) / n, upper / n, repeated / n,
+        np.log1p(len(words)) / 10, sum(map(len, words)) / n / 10, len(distinct) / n, upper / n, repeated / n,
         float(upper > 5 + n / 50), float(repeated > 5 + n / 50),
         *[min(1.0, text.count(symbol) / n) for symbol in SYMBOLS], sum(map(len, words)) / chars,
         *[float(word in found) for word in telling],
@@ -56,51 +59,63 @@ def metadata_features(lang: str | None, source: str | None, n_chars: float | Non
     slots = [0.0] * METADATA_SLOTS
     for name, value in (("lang", lang), ("source", source)):
         slots[zlib.crc32(f"{name}={value}".encode()) % METADATA_SLOTS] = 1.0
-    return [1.0, np.log1p(max(0.0, n_chars or 0.0)) / 10, *slots]
+    return [np.log1p(max(0.0, n_chars or 0.0)) / 10, *slots]
+
+
+def _margins(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Log-odds of each row; the first weight is the constant."""
+    return np.clip(weights[0] + x @ weights[1:], -30, 30)
 
 
 def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return 1 / (1 + np.exp(-_margins(x, weights)))
+
+
+def _combined(views: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.clip(_margins(x, w), -10, 10) for x, w in zip(views, weights)])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
-    weights = np.zeros(x.shape[1])
-    for _ in range(15):
-        p = _probability(x, weights)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
-        step = np.linalg.solve(curve, x.T @ (y - p) - ridge * weights)
-        weights += step
-        if np.abs(step).max() < 1e-4:
-            break
-    return weights
+def _fit(rows: DataFrame, features: str | Column, label: Column) -> np.ndarray:
+    """Weights of a logistic regression over the rows with a label, constant first."""
+    data = rows.select(array_to_vector(features).alias("features"), label.alias("label"))
+    model = LogisticRegression(maxIter=25, regParam=RIDGE, family="binomial").fit(data.where("label IS NOT NULL"))
+    return np.array([model.intercept, *model.coefficients.toArray()])
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """``weights of each view, weights of the combination`` (constant first).
+def _taught_by(history: list[np.ndarray], view: str) -> Column:
+    """The label that one classifier gives a document in the first round in which it is sure; null if in none."""
+    @F.pandas_udf("double")
+    def label(features: pd.Series) -> pd.Series:
+        labels = np.full(len(features), np.nan)
+        for weights in history if len(features) else ():
+            p = _probability(np.vstack(features), weights)
+            labels = np.where(np.isnan(labels) & ((p >= SURE) | (p <= 1 - SURE)), p >= 0.5, labels)
+        return pd.Series(labels).astype(object).where(~np.isnan(labels), None)
 
-    ``y`` is 1, 0, or NaN for unlabelled rows.  Every fourth labelled row is
-    held out to calibrate and combine the views.
+    return label(view)
+
+
+def co_train(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """``weights of each view, weights of their combination``.
+
+    ``rows`` have the features ``text`` and ``metadata``, and ``good``: 1, 0, or
+    null for unlabelled ones.  Labelled rows with ``teaches`` train the views, those
+    with ``calibrates`` combine them.
     """
-    labelled = np.flatnonzero(~np.isnan(y))
-    held = labelled[::4]
-    own = [np.setdiff1d(labelled, held) for _ in views]
-    target = [y.copy() for _ in views]
-    pool = np.flatnonzero(np.isnan(y))
-    for _ in range(ROUNDS):
-        weights = [fit_logistic(x[rows], t[rows]) for x, rows, t in zip(views, own, target)]
-        for i, x in enumerate(views):
-            p = _probability(x[pool], weights[i])
-            sure = (p >= SURE) | (p <= 1 - SURE)
-            new = sure & np.isnan(target[1 - i][pool])
-            target[1 - i][pool[new]] = p[new] >= 0.5
-            own[1 - i] = np.concatenate([own[1 - i], pool[new]])
-    weights = [fit_logistic(x[rows], t[rows]) for x, rows, t in zip(views, own, target)]
-    return weights, fit_logistic(_combined([x[held] for x in views], weights), y[held])
+    views = ["text", "metadata"]
+    own = F.when(F.col("teaches"), F.col("good"))
+    history: list[list[np.ndarray]] = [[], []]
+    for _ in range(ROUNDS + 1):
+        taught = [F.when(F.col("good").isNull(), _taught_by(history[1 - i], views[1 - i])) if history[1 - i] else F.lit(None) for i in range(2)]
+        for i, weights in enumerate([_fit(rows, view, F.coalesce(own, label)) for view, label in zip(views, taught)]):
+            history[i].append(weights)
+    weights = [past[-1] for past in history]
 
+    @F.pandas_udf("array<double>")
+    def combined(text: pd.Series, metadata: pd.Series) -> pd.Series:
+        return pd.Series(list(_combined([np.vstack(text), np.vstack(metadata)], weights)) if len(text) else [])
 
-def _combined(views: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.ones(len(views[0])), *[np.clip(x @ w, -10, 10) for x, w in zip(views, weights)]])
+    return weights, _fit(rows.where("calibrates"), combined(*views), F.col("good"))
 
 
 def _telling_words(labelled: DataFrame) -> list[str]:
@@ -132,12 +147,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
               have("n_chars", "double").alias("n_chars")]
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good.cast("double")).alias("good"))
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(known, "doc_id", "left")
-    chosen = [ids.where(which).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-              for which, most in (("good IS NOT NULL", MAX_LABELLED), ("good IS NULL", MAX_UNLABELLED))]
-    sample = staged(docs.select("doc_id", *inputs).join(chosen[0].union(chosen[1]), "doc_id"), "quality-sample")
-    labelled = sample.where("good IS NOT NULL")
-    if labelled.select("good").distinct().count() < 2:
+    labelled = staged(docs.select("doc_id", *inputs[:1]).join(known, "doc_id"), "labelled-documents")
+    # Whether there are good and bad documents among the labelled ones, and among those held out and not.
+    is_held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    kinds = {(row["held"], row["good"]) for row in labelled.select(is_held.alias("held"), "good").distinct().collect()}
+    if len({good for _, good in kinds}) < 2:
         return docs.select("*", *[F.lit(None).cast("double").alias(n) for n in ("text_score", "metadata_score", "score")], F.lit(True).alias("keep"))
     telling = _telling_words(labelled)
 
@@ -150,12 +164,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for frame in frames:
             if len(frame):
                 text, metadata = features(frame)
-                yield pd.DataFrame({"doc_id": frame["doc_id"], "good": frame["good"], "text": list(text), "metadata": list(metadata)})
+                yield pd.DataFrame({"doc_id": frame["doc_id"], "text": list(text), "metadata": list(metadata)})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = sample.mapInPandas(measure, f"doc_id {id_type}, good double, text array<double>, metadata array<double>").toPandas()
-    measured = measured.sort_values("doc_id")
-    weights, combination = co_train([np.vstack(measured["text"]), np.vstack(measured["metadata"])], measured["good"].to_numpy(float))
+    measured = docs.select("doc_id", *inputs).mapInPandas(measure, f"doc_id {id_type}, text array<float>, metadata array<float>")
+    too_few = F.lit(len(kinds) < 4)  # to hold any out
+    measured = staged(measured.join(known, "doc_id", "left").select(
+        "text", "metadata", "good", (too_few | ~is_held).alias("teaches"), (too_few | is_held).alias("calibrates")), "quality-features")
+    weights, combination = co_train(measured)
 
     @F.pandas_udf(new)
     def score(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
@@ -166,7 +182,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return pd.DataFrame({"text_score": _probability(views[0], weights[0]), "metadata_score": _probability(views[1], weights[1]),
                              "score": total, "keep": total >= 0.5})
 
-    return docs.withColumn("_scores", score(*inputs)).select(*docs.columns, "_scores.*")
+    scores = unused("_scores", docs.columns)
+    return docs.withColumn(scores, score(*inputs)).select(*docs.columns, f"{scores}.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,8 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
         for block, bits in enumerate(_block_bits(blocks))]
     is_first = reduce(Column.bitwiseOR, is_intact).cast("long").bitwiseAND(F.col("passed")) == 0
     distance = bit_distance(query, found)
-    return left.join(right, keys).where((distance <= radius) & is_first).select(*query, *found, distance.alias("distance"))
+    # Spark takes the tables for as small as the fingerprints and might broadcast them, though they have many times the rows.
+    return left.join(right.hint("merge"), keys).where((distance <= radius) & is_first).select(*query, *found, distance.alias("distance"))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

@@ -118,6 +118,13 @@ def test_wide_radius_search_equals_brute_force(spark, radius, blocks, flips):
     assert sorted(found) == sorted((a, b, (a ^ b).bit_count()) for a in prints for b in prints if (a ^ b).bit_count() <= radius)
 
 
+def test_the_search_never_broadcasts_its_tables(spark):
+    found = fingerprints.within_radius(*[spark.range(100).selectExpr("id AS hi", "id * 7 AS lo")] * 2, 15, 8, 1)
+    assert found.count() >= 100
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_are_counted(spark, tmp_path):
     words = prose(400, 5).split()
     near = [" ".join([*words[:at], "changed", *words[at + 1:]]) for at in (50, 150, 250, 350)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ohlcflow.operators import ticks as TK
 from ohlcflow.schemas import TICKS_SCHEMA
+from ohlcflow.sources import storage as S
 from ohlcflow.streaming import band_alerts
 from ohlcflow.streaming import ticks as ST
 
@@ -102,6 +103,18 @@ def test_tick_ingest_dedupes_and_quarantines(spark):
     assert [(r["tick_id"], r["reason"]) for r in bad] == [(9, "null_price"), (10, "non_positive_price")]
 
 
+def test_a_backlog_of_small_files_is_read_in_few_batches(spark, tmp_path, monkeypatch):
+    write_in_pieces(spark, tick_rows(), str(tmp_path / "ticks.parquet"), 4)
+    assert ST.ingest_ticks(spark, str(tmp_path)).count() == 56
+    assert ST.live_ticker(spark, str(tmp_path)).count() == 2
+    batches = lambda job: os.listdir(f"{S.table_path(spark, str(tmp_path), job).removeprefix('file:')}/_checkpoint/commits")
+    assert [[name for name in batches(job) if name.isdigit()] for job in ("ticks_ingest", "live_ticker")] == [["0"], ["0"]]
+    monkeypatch.setattr("ohlcflow.sources.ticks.BATCH_BYTES", 1)  # every file is larger
+    table = str(tmp_path / "table")
+    ST.run(ST.start_tick_ingest(spark, str(tmp_path / "ticks.parquet"), table, f"{table}-bad", f"{table}-checkpoint"))
+    assert ST.ingested_ticks(spark, table).count() == 56
+
+
 def test_band_alerts_survive_restart_and_late_ticks(spark):
     day, noon = dt.date(2024, 5, 6), dt.datetime(2024, 5, 6, 12)
     bands = spark.createDataFrame([("A", day - dt.timedelta(days=3), 20.0, 10.0), ("A", day - dt.timedelta(days=9), 2.0, 1.0),

@@ -25,6 +25,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ohlcflow.functions.shipping import ship_package
 
 DEPTH = 50
+#: A task merges its ticks into the newest points after so many.
+MERGE_ROWS = 1_000_000
 
 STATE_SCHEMA = T.StructType([
     T.StructField("tick_count", T.LongType()),
@@ -59,15 +61,29 @@ SHARE_SCHEMA = "symbol string, n long, ts_us array<long>, ids array<long>, price
 
 def newest_points(frames: Iterator[pd.DataFrame], depth: int = DEPTH) -> Iterator[pd.DataFrame]:
     """One row per symbol of a task's ticks: their number and the newest ``depth`` points."""
-    shares: dict[str, tuple] = {}
+    counts = pd.Series(dtype=np.int64)
+    held: list[pd.DataFrame] = []
+    n_new = 0
     for frame in frames:
-        for symbol, ticks in frame.groupby("symbol"):
-            n, *held = shares.get(symbol, (0, *[np.array([])] * 3))
-            shares[symbol] = (n + len(ticks), *merge_buffer(
-                *held, ticks["ts_us"].to_numpy(), ticks["tick_id"].to_numpy(), ticks["price"].to_numpy(), depth))
-    if shares:
-        yield pd.DataFrame([(symbol, *share) for symbol, share in shares.items()],
-                           columns=["symbol", "n", "ts_us", "ids", "prices"])
+        counts = counts.add(frame["symbol"].value_counts(), fill_value=0)
+        held.append(frame)
+        n_new += len(frame)
+        if n_new >= max(MERGE_ROWS, len(held[0])):
+            held, n_new = [_newest(held, depth)], 0
+    if len(counts):
+        ticks = _newest(held, depth)
+        symbols = ticks["symbol"].to_numpy()
+        starts = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
+        runs = {name: np.split(ticks[column].to_numpy(), starts[1:])
+                for name, column in (("ts_us", "ts_us"), ("ids", "tick_id"), ("prices", "price"))}
+        yield pd.DataFrame({"symbol": symbols[starts], "n": counts[symbols[starts]].to_numpy(np.int64)} | runs)
+
+
+def _newest(frames: list[pd.DataFrame], depth: int) -> pd.DataFrame:
+    """The newest ``depth`` ticks of every symbol, side by side in ascending (ts, tick_id)."""
+    ticks = pd.concat(frames).dropna(subset="symbol").astype({"ts_us": np.int64, "tick_id": np.int64})
+    order = np.lexsort((ticks["tick_id"], ticks["ts_us"], pd.factorize(ticks["symbol"])[0]))
+    return ticks.iloc[order].groupby("symbol", sort=False).tail(depth)
 
 
 def update_symbol(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,

@@ -8,12 +8,14 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ohlcflow.operators import ticks as TK
 from ohlcflow.schemas import TICKS_SCHEMA
 from ohlcflow.sources import storage as S
-from ohlcflow.streaming import band_alerts
+from ohlcflow.streaming import band_alerts, live_ticker
 from ohlcflow.streaming import ticks as ST
 
 T0 = dt.datetime(2026, 12, 28, 14, 30)
@@ -115,6 +117,20 @@ def test_a_backlog_of_small_files_is_read_in_few_batches(spark, tmp_path, monkey
     assert ST.ingested_ticks(spark, table).count() == 56
 
 
+def test_newest_points_are_merged_over_many_frames(monkeypatch):
+    monkeypatch.setattr(live_ticker, "MERGE_ROWS", 7)
+    chosen = np.random.default_rng(3)
+    ticks = pd.DataFrame({"symbol": chosen.choice(["A", "B", "C"], 200), "tick_id": chosen.permutation(200),
+                          "ts_us": chosen.integers(0, 60, 200), "price": chosen.random(200)})
+    (found,) = live_ticker.newest_points(iter([ticks[i:i + 9] for i in range(0, 200, 9)]), 5)
+    for share in found.itertuples():
+        mine = ticks[ticks["symbol"] == share.symbol].sort_values(["ts_us", "tick_id"])
+        newest = mine.tail(5)
+        assert share.n == len(mine)
+        assert [list(x) for x in (share.ts_us, share.ids, share.prices)] == [newest[c].tolist() for c in ("ts_us", "tick_id", "price")]
+    assert len(found) == 3 and not list(live_ticker.newest_points(iter([ticks[:0]])))
+
+
 def test_band_alerts_survive_restart_and_late_ticks(spark):
     day, noon = dt.date(2024, 5, 6), dt.datetime(2024, 5, 6, 12)
     bands = spark.createDataFrame([("A", day - dt.timedelta(days=3), 20.0, 10.0), ("A", day - dt.timedelta(days=9), 2.0, 1.0),

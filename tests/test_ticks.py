@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ohlcflow.operators import ticks as TK
-from ohlcflow.schemas import TICKS_SCHEMA
+from ohlcflow.schemas import DAILY_BARS_SCHEMA, PROVIDER_FRAMES_SCHEMA, TICKS_SCHEMA
 from ohlcflow.sources import storage as S
 from ohlcflow.streaming import band_alerts, live_ticker
 from ohlcflow.streaming import ticks as ST
@@ -149,3 +149,15 @@ def test_band_alerts_survive_restart_and_late_ticks(spark):
     assert spark.conf.get(ST.STATE_STORE_CONF) != ST.DISK_STATE_STORE
     kinds = [json.loads(line)["conf"][ST.STATE_STORE_CONF] for line in open(f"{checkpoint}/offsets/0") if "conf" in line]
     assert kinds == [ST.DISK_STATE_STORE]
+
+
+def test_alerts_of_a_backlog_come_from_few_batches(spark, tmp_path):
+    day = dt.date(2026, 12, 25)
+    bars = [("AAA", day - dt.timedelta(days=i), *[90.0] * 5, 1, T0) for i in range(3)]
+    spark.createDataFrame(bars, DAILY_BARS_SCHEMA).write.parquet(f"{tmp_path}/daily_bars.parquet")
+    spark.createDataFrame([], PROVIDER_FRAMES_SCHEMA).write.parquet(f"{tmp_path}/provider_frames.parquet")
+    write_in_pieces(spark, tick_rows(), str(tmp_path / "ticks.parquet"), 4)
+    (alert,) = band_alerts.live_band_alerts(spark, str(tmp_path)).collect()
+    assert (alert.symbol, alert.side, alert.level, alert.first_tick_id, alert.n_outside) == ("AAA", "upper", 90.0, 1, 4)
+    commits = os.listdir(f"{S.table_path(spark, str(tmp_path), 'band_alerts').removeprefix('file:')}/_checkpoint/commits")
+    assert [name for name in commits if name.isdigit()] == ["0"]

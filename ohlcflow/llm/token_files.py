@@ -29,9 +29,9 @@ from ohlcflow.sources.storage import shared_dir
 END_ID = 2
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1_000_000
-#: A round replaces pairs that occur at least once in so many symbols.
-PAIR_SHARE = 4000
-#: Rounds end when one shortens the block by less than this share.
+#: The first rounds replace pairs that occur at least once in so many symbols.
+FIRST_SHARE = 4000
+#: Rarer pairs follow when a round shortens the block by less than this share.
 LEAST_GAIN = 0.01
 MAX_KNOWN_WORDS = 1_000_000
 BLOCK_SCHEMA = "part int, block int, n_ids long, doc_ids array<long>, n_tokens array<long>, vocabulary int, rules binary, symbols binary"
@@ -43,39 +43,39 @@ _MARKS = ".,!?;:|%$&#*"
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """``rules, symbols``: symbol ``vocabulary + i`` stands for the pair ``rules[i]``.
 
-    No rule begins with ``END_ID``, so symbols never reach past a document.
+    Pairs are replaced, frequent ones first, until none occurs twice. No rule
+    begins with ``END_ID``, so symbols never reach past a document.
     """
-    symbols, rules = ids.astype(np.int64), []
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        slots = (pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - _HASH_BITS)
-        slots = slots.astype(np.int64)
-        least = max(2, len(symbols) // PAIR_SHARE)
-        often = np.bincount(slots, minlength=1 << _HASH_BITS) >= least
-        at = np.flatnonzero(often[slots] & (symbols[:-1] != END_ID))
-        pair_of = np.zeros(1 << _HASH_BITS, np.int64)
-        pair_of[slots[at]] = pairs[at]  # of pairs with one hash, a frequent one is the likely last
-        at = at[pair_of[slots[at]] == pairs[at]]
-        frequent = np.flatnonzero(np.bincount(slots[at], minlength=1 << _HASH_BITS) >= least)
-        number = np.zeros(1 << _HASH_BITS, np.int64)
-        number[frequent] = vocabulary + len(rules) + np.arange(len(frequent))
-        at = at[number[slots[at]] > 0]
-        if not len(at):
-            break
-        # Of neighbouring places that overlap, every second one is replaced.
-        starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        run = np.repeat(starts, np.diff(starts, append=len(at)))
-        chosen = (np.arange(len(at)) - run) % 2 == 0
-        at = at[chosen]
+    symbols, rules, n_rules = ids.astype(np.int64), [], 0
+    least = max(2, len(symbols) // FIRST_SHARE)
+    while True:
         before = len(symbols)
-        symbols[at] = number[slots[at]]
-        keep = np.ones(before, bool)
-        keep[at + 1] = False
-        symbols = symbols[keep]
-        rules += [(pair >> 32, pair & 0xFFFFFFFF) for pair in pair_of[frequent].tolist()]
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        # Counts of hashes are cheap and never too low; only pairs that pass them are sorted.
+        slots = ((pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+        at = np.flatnonzero((np.bincount(slots, minlength=1 << _HASH_BITS) >= least)[slots] & (symbols[:-1] != END_ID))
+        # In a run of one id the places of its pair overlap; every second one counts.
+        starts = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(pairs[at], prepend=-1) != 0))
+        at = at[(np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0]
+        found, pair, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
+        often = count[pair] >= least
+        at, pair = at[often], pair[often]
+        # Of places that overlap, the one with the most frequent pair is replaced.
+        rank = np.zeros(before + 1, np.int64)
+        rank[at] = count[pair] * (len(found) + 1) + pair + 1
+        wins = (rank[at] > rank[at - 1]) & (rank[at] > rank[at + 1])
+        at, pair = at[wins], pair[wins]
+        used = np.bincount(pair, minlength=len(found)) >= 2
+        at, pair = at[used[pair]], pair[used[pair]]
+        if len(at):
+            symbols[at] = (vocabulary + n_rules - 1 + np.cumsum(used))[pair]
+            symbols = np.delete(symbols, at + 1)
+            rules.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], 1))
+            n_rules += len(rules[-1])
+        elif least == 2:
+            return np.concatenate([np.zeros((0, 2), np.int64), *rules]), symbols
         if before - len(symbols) < LEAST_GAIN * before:
-            break
-    return np.array(rules, np.int64).reshape(-1, 2), symbols
+            least = max(2, least // 4)
 
 
 def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:

@@ -95,3 +95,12 @@ def test_grammar_round_trip_and_random_access(ids):
     for start in range(0, len(ids) - 7, 997):
         assert token_files.read_ids(block, start, start + 7).tolist() == ids[start:start + 7].tolist()
     assert len(ids) < 1000 or len(symbols) < len(ids)
+
+
+def test_no_pair_is_left_twice():
+    ids = np.random.default_rng(2).zipf(1.2, 30_000) % 300
+    _, symbols = token_files.compress(ids.astype(np.uint32), 300)
+    places = {}
+    for at, pair in enumerate(zip(symbols.tolist(), symbols[1:].tolist())):
+        if pair[0] != token_files.END_ID:
+            assert at - places.setdefault(pair, at) < 2

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ohlcflow.plans import loads
-from ohlcflow.schemas import BAR_UPDATES_SCHEMA, DAILY_BARS_SCHEMA
+from ohlcflow.plans import common, loads
+from ohlcflow.schemas import BAR_UPDATES_SCHEMA, DAILY_BARS_SCHEMA, PROVIDER_FRAMES_SCHEMA
+from ohlcflow.sources import bars as sources
 from ohlcflow.sources import storage as S
 
 DAY = dt.date(2026, 1, 5)
@@ -77,6 +78,32 @@ def test_the_load_time_filter_reaches_the_scan(spark, folder):
     assert "GreaterThan(loaded_at" in plan
 
 
+def test_a_load_rewrites_only_the_years_of_its_bars(spark, folder):
+    path = folder([bar("AAA", 0), bar("AAA", -400), bar("BBB", -400), bar("AAA", 1, 11.0, months=8)])
+    assert keys(loads.incremental_bar_load(spark, path)) == [("AAA", -400, 10.0), ("AAA", 0, 10.0), ("AAA", 1, 11.0), ("BBB", -400, 10.0)]
+    table = S.table_path(spark, path, "bars_incremental").removeprefix("file:")
+    assert {name for name in os.listdir(table) if "=" in name} == {"year=2024", "year=2026"}
+    old = sorted(os.listdir(f"{table}/year=2024"))
+    folder([bar("AAA", 0), bar("AAA", -400), bar("BBB", -400), bar("AAA", 1, 11.0, months=8), bar("BBB", 2, months=16)])
+    assert ("BBB", 2, 10.0) in keys(loads.incremental_bar_load(spark, path))
+    assert sorted(os.listdir(f"{table}/year=2024")) == old
+
+
+def test_tasks_hold_no_more_bars_as_the_table_grows(spark, folder, monkeypatch):
+    monkeypatch.setattr(sources, "BARS_PER_TASK", 10)
+    path = folder([bar(f"S{i}", day) for i in range(50) for day in range(4)])
+    frames = spark.createDataFrame([], PROVIDER_FRAMES_SCHEMA)
+    frames.write.parquet(f"{path}/provider_frames.parquet")
+    assert common.bars(spark, path).rdd.getNumPartitions() == 20
+    assert loads.classify_bars(common.raw_daily_bars(spark, path)).rdd.getNumPartitions() == 20
+
+
+def test_indicators_after_merge_shuffle_no_indicator_rows(spark, folder):
+    path = folder([bar("0700", 0), bar("0005", 0)])
+    plan = loads.indicators_after_merge(spark, path)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_uris_are_hashed_as_given(spark, monkeypatch, tmp_path):
     before = S.table_path(spark, "hdfs://store/bars", "bars")
     monkeypatch.chdir(tmp_path)

@@ -323,7 +323,9 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_report_light(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = FC.fit_trend(C.bars(spark, data_dir))
-    table = FC.forecast_trend(trend, 7)
+    S.shared_dir(spark)
+    # Titles, headers and forecast lines come from one small table, so the bars are read once.
+    table = FC.forecast_trend(trend, 7).checkpoint(eager=True)
     lines = light_report_lines(table, SYMBOL)
     path = S.table_path(spark, data_dir, "forecast_report_light")
     S.write_table(lines, path)

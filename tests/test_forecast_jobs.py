@@ -169,3 +169,12 @@ def test_tick_bars(spark, folder):
     bars = frame(jobs.scan_bars(spark, folder))[[*KEY, "open", "high", "low", "close", "volume"]]
     plain = plain.merge(bars.rename(columns={c: f"provider_{c}" for c in bars.columns[2:]}), on=KEY, how="left")
     assert_frames_match(frame(ticks.tick_bars(spark, folder)), plain, KEY)
+
+
+def test_light_report_reads_the_bars_once(spark, data_root, monkeypatch):
+    plans = []
+    lines_of = analysis.light_report_lines
+    monkeypatch.setattr(analysis, "light_report_lines", lambda table, keys: plans.append(
+        table._jdf.queryExecution().executedPlan().toString()) or lines_of(table, keys))
+    assert analysis.forecast_report_light(spark, f"{data_root}/sf0.001").count() > 0
+    assert "FileScan" not in plans[0]

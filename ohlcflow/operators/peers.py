@@ -20,6 +20,8 @@ PEERS = 10
 MIN_COMMON = 200
 #: Symbols of a block, on average.  Two blocks over 20 years of dates take some 100 MB.
 BLOCK = 300
+#: From so many blocks on, they grow up to fourfold instead: every series is copied once for each block.
+ENOUGH_BLOCKS = 12
 DECIMALS = 9
 
 
@@ -52,6 +54,11 @@ def correlations(x: np.ndarray, y: np.ndarray, min_common: int = MIN_COMMON) ->
     return np.where(counts, together / np.where(counts, spread, 1), np.nan), n.astype(int)
 
 
+def blocks_for(n_symbols: int, block: int = BLOCK) -> int:
+    """Blocks into which so many symbols are dealt, each of up to ``block`` of them or, where they are many, four times as many."""
+    return max(1, min(-(-n_symbols // block), ENOUGH_BLOCKS), -(-n_symbols // (4 * block)))
+
+
 def closest_peers(returns: DataFrame, peers: int = PEERS, min_common: int = MIN_COMMON, block: int = BLOCK) -> DataFrame:
     """``symbol, rank, peer, correlation, n_common``: the symbols with the greatest correlation to each one.
 
@@ -62,7 +69,7 @@ def closest_peers(returns: DataFrame, peers: int = PEERS, min_common: int = MIN_
     series = returns.groupBy("symbol").agg(
         F.collect_list(F.struct(F.unix_date("date").alias("day"), "return")).alias("series"))
     series = series.select("symbol", F.col("series.day").alias("days"), F.col("series.return").alias("returns"))
-    blocks = max(1, -(-returns.select("symbol").distinct().count() // block))
+    blocks = blocks_for(returns.select("symbol").distinct().count(), block)
     own, other = F.pmod(F.xxhash64("symbol"), F.lit(blocks)), F.col("other")
     dealt = series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
         "*", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"))

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ohlcflow.operators.peers import closest_peers, correlations, daily_returns
+from ohlcflow.operators.peers import blocks_for, closest_peers, correlations, daily_returns
 from ohlcflow.operators.revisions import past_states
 from ohlcflow.plans import jobs, loads
 from ohlcflow.schemas import BAR_VALUE_COLUMNS
@@ -17,6 +17,10 @@ from ohlcflow.sources.bars import sound_adjusted_bars
 from tests.compare import assert_frames_match
 
 
+def test_blocks_grow_where_symbols_are_many():
+    assert [blocks_for(n) for n in (0, 81, 801, 8_100, 48_600)] == [1, 1, 3, 12, 41]
+
+
 def plain_peers(bars, peers=10, min_common=200):
     closes = bars.sort_values("date").set_index(["date", "symbol"]).close
     returns = {symbol: own.droplevel("symbol").pct_change().iloc[1:] for symbol, own in closes.groupby("symbol")}

@@ -27,6 +27,7 @@ from ohlcflow.operators.indicators import (
     second_pass,
 )
 from ohlcflow.schemas import BAR_VALUE_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
+from ohlcflow.sources.storage import spread
 
 ROW_COLUMNS = ["date"] + BAR_VALUE_COLUMNS + INDICATOR_COLUMNS
 STATE_DEPTH = MA_SLOW
@@ -181,7 +182,7 @@ def fold_forecast(state: DataFrame, models: DataFrame, days: int | str | Column
     carried = [days] if isinstance(days, str) else []
     n = F.col(days) if isinstance(days, str) else days if isinstance(days, Column) else F.lit(int(days))
     joined = state.join(models.select(*keys, "intercept", "coefficients", *carried), keys, "inner")
-    joined = joined.where(n >= 1)
+    joined = spread(joined.where(n >= 1), *keys)
     empty_rows = F.slice(F.array(F.col("last_row")), 2, 1)
     init = F.struct(
         F.col("closes").alias("closes"),

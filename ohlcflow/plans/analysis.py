@@ -210,7 +210,7 @@ def _write_csv(table: DataFrame, path: str, folder: str, columns: list[str], hea
                        *[F.col(c).alias(h) for c, h in zip(columns, header[1:])])
     # Doubles are written in Java's shortest round-trip form, so reading the
     # files back gives the written values exactly.
-    (out.repartition(folder).sortWithinPartitions(folder, header[0])
+    (S.spread(out, folder).sortWithinPartitions(folder, header[0])
         .write.mode("overwrite").partitionBy(folder)
         .option("header", True).option("encoding", "UTF-8").csv(path))
 
@@ -274,7 +274,7 @@ def light_report_lines(table: DataFrame, keys: list[str]) -> DataFrame:
 
 def write_report_text(lines: DataFrame, path: str, folder: str = "symbol") -> None:
     """Report text files, one folder per key, lines in order."""
-    (lines.repartition(folder).sortWithinPartitions(folder, "line_no").select(folder, "line")
+    (S.spread(lines, folder).sortWithinPartitions(folder, "line_no").select(folder, "line")
           .write.mode("overwrite").partitionBy(folder).text(path))
 
 

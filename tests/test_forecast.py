@@ -71,3 +71,11 @@ def test_trend_and_portfolio(spark):
 def test_zero_close_gives_null_value(spark):
     row = spark.range(1).select(FC.portfolio_value(F.lit(1000.0), F.lit(0.0), F.lit(5.0)).alias("v")).first()
     assert row["v"] is None
+
+
+def test_forecasts_of_many_symbols_are_spread_over_tasks(spark):
+    bars = history(spark, [10, 12, 11]).withColumn("symbol", F.explode(F.array(*[F.lit(f"S{i}") for i in range(40)])))
+    first = I.indicators(bars)
+    models = first.select("symbol", F.lit(1.0).alias("intercept"), F.array_repeat(F.lit(0.0), 9).alias("coefficients")).distinct()
+    predicted = FC.fold_forecast(FC.forecast_state(first), models, 2)
+    assert predicted.select(F.spark_partition_id()).distinct().count() > 4

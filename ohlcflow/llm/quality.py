@@ -147,7 +147,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
               have("n_chars", "double").alias("n_chars")]
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good.cast("double")).alias("good"))
-    labelled = staged(docs.select("doc_id", *inputs[:1]).join(known, "doc_id"), "labelled-documents")
+    # A label takes a few bytes, a text thousands: broadcasting the labels spares the texts a shuffle.
+    labelled = staged(docs.select("doc_id", *inputs[:1]).join(F.broadcast(known), "doc_id"), "labelled-documents")
     # Whether there are good and bad documents among the labelled ones, and among those held out and not.
     is_held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     kinds = {(row["held"], row["good"]) for row in labelled.select(is_held.alias("held"), "good").distinct().collect()}
@@ -169,7 +170,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     measured = docs.select("doc_id", *inputs).mapInPandas(measure, f"doc_id {id_type}, text array<float>, metadata array<float>")
     too_few = F.lit(len(kinds) < 4)  # to hold any out
-    measured = staged(measured.join(known, "doc_id", "left").select(
+    measured = staged(measured.join(F.broadcast(known), "doc_id", "left").select(
         "text", "metadata", "good", (too_few | ~is_held).alias("teaches"), (too_few | is_held).alias("calibrates")), "quality-features")
     weights, combination = co_train(measured)
 

@@ -162,3 +162,22 @@ def test_stages_take_an_empty_table(spark, tmp_path, stage):
     name, function = corpus_pipeline.STAGES[stage]
     assert function(spark, docs.where("false"), str(tmp_path)).collect() == []
     assert stage == 4 or function(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_quality_labels_join_without_a_shuffle_of_texts(spark, monkeypatch):
+    plans = []
+
+    def stop(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(quality, "staged", stop)
+    documents = spark.createDataFrame([(1, "made up for this test")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.raises(InterruptedError):
+            quality.score_quality(documents, labels)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plans[0]

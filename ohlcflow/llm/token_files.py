@@ -36,7 +36,7 @@ LEAST_GAIN = 0.01
 MAX_KNOWN_WORDS = 1_000_000
 BLOCK_SCHEMA = "part int, block int, n_ids long, doc_ids array<long>, n_tokens array<long>, vocabulary int, rules binary, symbols binary"
 
-_HASH_BITS = 20
+_HASH_BITS = 18
 _MARKS = ".,!?;:|%$&#*"
 
 
@@ -46,34 +46,52 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     Pairs are replaced, frequent ones first, until none occurs twice. No rule
     begins with ``END_ID``, so symbols never reach past a document.
     """
-    symbols, rules, n_rules = ids.astype(np.int64), [], 0
+    symbols, rules, n_rules = ids.astype(np.int32), [], 0
     least = max(2, len(symbols) // FIRST_SHARE)
+    # How often the pair that begins at each place occurs, at most.  Only pairs with new symbols are
+    # counted anew: others can't have become more frequent.
+    unknown = len(symbols)
+    bounds = np.where(symbols == END_ID, 0, unknown).astype(np.int32)
     while True:
         before = len(symbols)
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        at = np.flatnonzero(bounds[:-1] >= least)
+        pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
         # Counts of hashes are cheap and never too low; only pairs that pass them are sorted.
-        slots = ((pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-        at = np.flatnonzero((np.bincount(slots, minlength=1 << _HASH_BITS) >= least)[slots] & (symbols[:-1] != END_ID))
+        slots = ((pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+        bounds[at] = bound = np.bincount(slots, minlength=1 << _HASH_BITS)[slots]
+        at, pairs = at[bound >= least], pairs[bound >= least]
+        order = np.argsort(pairs)
+        is_first = np.diff(pairs[order], prepend=-1) != 0
+        found, pair = pairs[order[is_first]], np.empty(len(at), np.int64)
+        pair[order] = np.cumsum(is_first) - 1
         # In a run of one id the places of its pair overlap; every second one counts.
-        starts = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(pairs[at], prepend=-1) != 0))
-        at = at[(np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0]
-        found, pair, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        often = count[pair] >= least
-        at, pair = at[often], pair[often]
+        counts = np.ones(len(at), bool)
+        same = np.flatnonzero(symbols[at] == symbols[at + 1])
+        starts = np.flatnonzero(np.diff(at[same], prepend=-2) != 1)
+        counts[same] = (np.arange(len(same)) - np.repeat(starts, np.diff(starts, append=len(same)))) % 2 == 0
+        count = np.bincount(pair[counts], minlength=len(found))
+        bounds[at] = count[pair]
+        counts &= count[pair] >= least
+        at, pair = at[counts], pair[counts]
         # Of places that overlap, the one with the most frequent pair is replaced.
-        rank = np.zeros(before + 1, np.int64)
-        rank[at] = count[pair] * (len(found) + 1) + pair + 1
-        wins = (rank[at] > rank[at - 1]) & (rank[at] > rank[at + 1])
+        rank = count[pair] * (len(found) + 1) + pair
+        apart, rises, wins = np.diff(at) != 1, np.diff(rank) > 0, np.ones(len(at), bool)
+        wins[1:] &= apart | rises
+        wins[:-1] &= apart | ~rises
         at, pair = at[wins], pair[wins]
         used = np.bincount(pair, minlength=len(found)) >= 2
         at, pair = at[used[pair]], pair[used[pair]]
         if len(at):
+            bounds[at - 1] = np.where(symbols[at - 1] == END_ID, 0, unknown)
+            bounds[at] = unknown
             symbols[at] = (vocabulary + n_rules - 1 + np.cumsum(used))[pair]
-            symbols = np.delete(symbols, at + 1)
+            stays = np.ones(before, bool)
+            stays[at + 1] = False
+            symbols, bounds = symbols[stays], bounds[stays]
             rules.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], 1))
             n_rules += len(rules[-1])
         elif least == 2:
-            return np.concatenate([np.zeros((0, 2), np.int64), *rules]), symbols
+            return np.concatenate([np.zeros((0, 2), np.int64), *rules]), symbols.astype(np.int64)
         if before - len(symbols) < LEAST_GAIN * before:
             least = max(2, least // 4)
 
@@ -95,14 +113,10 @@ def _joined_runs(table: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, ch
 
 def expand(rules: np.ndarray, symbols: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    runs: list[list[int]] = []
-    run = lambda symbol: [symbol] if symbol < vocabulary else runs[symbol - vocabulary]
+    runs = np.arange(vocabulary, dtype="<u4").view("V4").tolist()
     for left, right in rules.tolist():
-        runs.append(run(left) + run(right))
-    lengths = expansion_lengths(rules, vocabulary)
-    offsets = np.cumsum(lengths) - lengths
-    table = np.concatenate([np.arange(vocabulary), *runs]).astype(np.uint32)
-    return _joined_runs(table, offsets, lengths, symbols)
+        runs.append(runs[left] + runs[right])
+    return np.frombuffer(b"".join([runs[symbol] for symbol in symbols.tolist()]), "<u4")
 
 
 def read_ids(block: pd.Series, start: int, stop: int) -> np.ndarray:
@@ -163,14 +177,16 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
         split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        words = [word for word in distinct if word not in known]
+        packed = list(map(known.get, distinct))
+        words = [word for word, ids in zip(distinct, packed) if ids is None]
         stems = [stem if (stem := word.rstrip(_MARKS))[-1:].lower()[-1:].isalnum() else word for word in words]
         marks = [word[len(stem):] if len(stem) < len(word) else "" for word, stem in zip(words, stems)]
         stems = [stem.lower() if stem.isascii() else stem for stem in stems]
         encode_pieces(list(set(stems).union(marks).difference(pieces)))
         known.update(zip(words, [pieces[stem] + pieces[mark] if mark else pieces[stem] for stem, mark in zip(stems, marks)]))
 
-        packed = [known[word] for word in distinct]
+        if words:
+            packed = [known[word] if ids is None else ids for word, ids in zip(distinct, packed)]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         at = coded.indices.to_numpy()
         ids = _joined_runs(np.frombuffer(b"".join(packed), "<u4"), np.cumsum(sizes) - sizes, sizes, at).tobytes()

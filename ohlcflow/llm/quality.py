@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,33 +156,34 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if len({good for _, good in kinds}) < 2:
         return docs.select("*", *[F.lit(None).cast("double").alias(n) for n in ("text_score", "metadata_score", "score")], F.lit(True).alias("keep"))
     telling = _telling_words(labelled)
+    n_features = len(text_features("", telling))
 
-    def features(frame: pd.DataFrame) -> list[np.ndarray]:
-        lengths = frame["n_chars"].astype(float).fillna(0.0)
-        return [np.array([text_features(text, telling) for text in frame["text"]]),
-                np.array([metadata_features(*row) for row in zip(frame["lang"], frame["source"], lengths)])]
+    def features(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> list[np.ndarray]:
+        # Texts leave Arrow one by one, so a Python worker never holds a second copy of a whole batch.
+        of_texts = np.fromiter((text_features(t.as_py(), telling) for t in text), np.dtype((float, n_features)), len(text))
+        rows = zip(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())
+        return [of_texts, np.fromiter((metadata_features(*row) for row in rows), np.dtype((float, METADATA_SLOTS + 1)), len(text))]
 
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                text, metadata = features(frame)
-                yield pd.DataFrame({"doc_id": frame["doc_id"], "text": list(text), "metadata": list(metadata)})
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, *columns = batch.columns
+            lists = [pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], np.int32), x.astype(np.float32).ravel())
+                     for x in features(*columns)]
+            yield pa.RecordBatch.from_arrays([doc_id, *lists], ["doc_id", "text", "metadata"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = docs.select("doc_id", *inputs).mapInPandas(measure, f"doc_id {id_type}, text array<float>, metadata array<float>")
+    measured = docs.select("doc_id", *inputs).mapInArrow(measure, f"doc_id {id_type}, text array<float>, metadata array<float>")
     too_few = F.lit(len(kinds) < 4)  # to hold any out
     measured = staged(measured.join(F.broadcast(known), "doc_id", "left").select(
         "text", "metadata", "good", (too_few | ~is_held).alias("teaches"), (too_few | is_held).alias("calibrates")), "quality-features")
     weights, combination = co_train(measured)
 
-    @F.pandas_udf(new)
-    def score(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
-        if not len(text):
-            return pd.DataFrame({"text_score": [], "metadata_score": [], "score": [], "keep": []})
-        views = features(pd.DataFrame({"text": text, "lang": lang, "source": source, "n_chars": n_chars}))
+    @F.arrow_udf(new)
+    def score(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
+        views = features(text, lang, source, n_chars)
         total = _probability(_combined(views, weights), combination)
-        return pd.DataFrame({"text_score": _probability(views[0], weights[0]), "metadata_score": _probability(views[1], weights[1]),
-                             "score": total, "keep": total >= 0.5})
+        scores = [_probability(x, w) for x, w in zip(views, weights)]
+        return pa.StructArray.from_arrays([pa.array(x) for x in (*scores, total, total >= 0.5)], ["text_score", "metadata_score", "score", "keep"])
 
     scores = unused("_scores", docs.columns)
     return docs.withColumn(scores, score(*inputs)).select(*docs.columns, f"{scores}.*")

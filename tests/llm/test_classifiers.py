@@ -181,3 +181,20 @@ def test_quality_labels_join_without_a_shuffle_of_texts(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plans[0]
+
+
+def test_quality_measures_texts_without_a_pandas_copy(spark, monkeypatch):
+    write, plans = quality.staged, []
+
+    def stop_at_features(df, name):
+        if name != "quality-features":
+            return write(df, name)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(quality, "staged", stop_at_features)
+    documents = spark.createDataFrame([(i, "made up for this test") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    with pytest.raises(InterruptedError):
+        quality.score_quality(documents, labels)
+    assert "MapInArrow" in plans[0] and "MapInPandas" not in plans[0]

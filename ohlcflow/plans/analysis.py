@@ -285,6 +285,7 @@ def _symbol_forecast(spark: SparkSession, data_dir: str, days: int = 7) -> tuple
     S.shared_dir(spark)
     first = I.indicators(bars).checkpoint(eager=True)
     symbols = first.select("symbol").distinct()
+    first = C.dealt_by_symbol(first, first)
     models = C.next_day_models(first, SYMBOL, symbols)
     return first, FC.forecast_recursive(first, models, days)
 

@@ -13,6 +13,7 @@ import pytest
 
 from ohlcflow.plans import analysis, jobs, ticks
 from ohlcflow.schemas import BAR_COLUMNS, FEATURE_COLUMNS, INDICATOR_COLUMNS
+from ohlcflow.sources import bars as sources
 from tests.compare import assert_frames_match
 
 KEY = ["symbol", "date"]
@@ -85,6 +86,11 @@ def test_appended_bar(spark, folder, series):
     assert_frames_match(found[["symbol", "predicted_close"]], new.rename(columns={"close": "predicted_close"})[["symbol", "predicted_close"]], ["symbol"], 1e-6)
 
 
+def test_appended_bars_stay_on_as_many_tasks_as_the_bars_take(spark, folder, monkeypatch):
+    monkeypatch.setattr(sources, "tasks_for", lambda n_bars, spark: 20)
+    assert jobs.append_forecast(spark, folder).rdd.getNumPartitions() == 20
+
+
 def test_recursive_forecast_outputs(spark, folder, series):
     table = series[7][series[7].predicted].rename(columns={"close": "predicted_close"})
     close_to(frame(jobs.forecast_table(spark, folder)), table)

@@ -34,12 +34,32 @@ FIRST_SHARE = 4000
 #: Rarer pairs follow when a round shortens the block by less than this share.
 LEAST_GAIN = 0.01
 MAX_KNOWN_WORDS = 1_000_000
+#: Each distinct word of so many texts is looked up once.
+TEXTS_AT_ONCE = 3000
 BLOCK_SCHEMA = "part int, block int, n_ids long, doc_ids array<long>, n_tokens array<long>, vocabulary int, rules binary, symbols binary"
 
 _HASH_BITS = 18
+_HASH_FACTORS = np.array([2654435769, 2246822519], np.uint32)
 _MARKS = ".,!?;:|%$&#*"
 
 
+def _numbered(left: np.ndarray, right: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in ascending order, each as ``left << 32 | right``, and the number of each place's pair among them."""
+    bits, places = int(n_symbols).bit_length(), len(left).bit_length()
+    if 2 * bits + places < 64:  # numbers that also hold the place sort much faster than an index of places
+        packed = np.sort((left << bits | right) << places | np.arange(len(left)))
+        order, pairs = packed & (1 << places) - 1, packed >> places
+        pairs = pairs >> bits << 32 | pairs & (1 << bits) - 1
+    else:
+        pairs = left << 32 | right
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+    is_first = np.diff(pairs, prepend=-1) != 0
+    number = np.empty(len(left), np.int64)
+    number[order] = np.cumsum(is_first) - 1
+    return pairs[is_first], number
+
+
 def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """``rules, symbols``: symbol ``vocabulary + i`` stands for the pair ``rules[i]``.
 
@@ -55,15 +75,12 @@ def compress(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     while True:
         before = len(symbols)
         at = np.flatnonzero(bounds[:-1] >= least)
-        pairs = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
         # Counts of hashes are cheap and never too low; only pairs that pass them are sorted.
-        slots = ((pairs * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-        bounds[at] = bound = np.bincount(slots, minlength=1 << _HASH_BITS)[slots]
-        at, pairs = at[bound >= least], pairs[bound >= least]
-        order = np.argsort(pairs)
-        is_first = np.diff(pairs[order], prepend=-1) != 0
-        found, pair = pairs[order[is_first]], np.empty(len(at), np.int64)
-        pair[order] = np.cumsum(is_first) - 1
+        hashes = symbols.view(np.uint32)[at] * _HASH_FACTORS[0] + symbols.view(np.uint32)[at + 1] * _HASH_FACTORS[1]
+        slots = (hashes >> np.uint32(32 - _HASH_BITS)).astype(np.intp)
+        bounds[at] = bound = np.bincount(slots, minlength=1 << _HASH_BITS).astype(np.int32)[slots]
+        at = at[bound >= least]
+        found, pair = _numbered(symbols[at].astype(np.int64), symbols[at + 1], vocabulary + n_rules)
         # In a run of one id the places of its pair overlap; every second one counts.
         counts = np.ones(len(at), bool)
         same = np.flatnonzero(symbols[at] == symbols[at + 1])
@@ -116,7 +133,8 @@ def expand(rules: np.ndarray, symbols: np.ndarray, vocabulary: int) -> np.ndarra
     runs = np.arange(vocabulary, dtype="<u4").view("V4").tolist()
     for left, right in rules.tolist():
         runs.append(runs[left] + runs[right])
-    return np.frombuffer(b"".join([runs[symbol] for symbol in symbols.tolist()]), "<u4")
+    lengths = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
+    return _joined_runs(np.frombuffer(b"".join(runs), "<u4"), np.cumsum(lengths) - lengths, lengths, symbols)
 
 
 def read_ids(block: pd.Series, start: int, stop: int) -> np.ndarray:
@@ -228,8 +246,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Tokenizer) -> None:
         for frame in frames:
             part = int(frame["part"].iloc[0]) if len(frame) else -1
             texts = frame["text"].tolist()
-            for start in range(0, len(texts), 1000):
-                for doc_id, ids in zip(frame["doc_id"].iloc[start:start + 1000].tolist(), encode(texts[start:start + 1000])):
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                stop = start + TEXTS_AT_ONCE
+                for doc_id, ids in zip(frame["doc_id"].iloc[start:stop].tolist(), encode(texts[start:stop])):
                     doc_ids.append(doc_id)
                     held.append(ids + end)
                     size += len(held[-1]) // 4

@@ -97,6 +97,14 @@ def test_grammar_round_trip_and_random_access(ids):
     assert len(ids) < 1000 or len(symbols) < len(ids)
 
 
+@pytest.mark.parametrize("n_symbols", [60_000, 1 << 31])
+def test_pairs_are_numbered_in_order(n_symbols):
+    left, right = np.random.default_rng(3).choice([0, 7, n_symbols - 1], (2, 500))
+    found, number = token_files._numbered(left, right.astype(np.int32), n_symbols)
+    pairs, expected = np.unique(left << 32 | right, return_inverse=True)
+    assert found.tolist() == pairs.tolist() and number.tolist() == expected.tolist()
+
+
 def test_no_pair_is_left_twice():
     ids = np.random.default_rng(2).zipf(1.2, 30_000) % 300
     _, symbols = token_files.compress(ids.astype(np.uint32), 300)

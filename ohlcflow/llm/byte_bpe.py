@@ -26,6 +26,8 @@ from ohlcflow.functions.shipping import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a Python worker remembers at a time, with the space before them and without.
 MAX_KNOWN_WORDS = 800_000
+#: Rows that a Python worker encodes at a time. Their ids take more memory than their texts.
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -77,9 +79,18 @@ class _Known(dict):
 def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     """A function from a text to its ids, packed as little-endian unsigned 32-bit integers."""
     split = regex.compile(PATTERN)
-    words = _Known(lambda word: np.array(merge_word(word.encode(), ranks), "<u4").tobytes())
+
+    def merged(word: str) -> bytes:
+        return np.array(merge_word(word.encode(), ranks), "<u4").tobytes()
+
+    def after_space(part: str) -> bytes:
+        first, *rest = split.findall(" " + part)
+        # The first word takes the space; if others follow, it is remembered as a part of its own.
+        return b"".join([spaced[first[1:]], *[words[word] for word in rest]]) if rest else merged(first)
+
+    words = _Known(merged)
     # The pattern always cuts before a single space between other characters.
-    spaced = _Known(lambda part: b"".join([words[word] for word in split.findall(" " + part)]))
+    spaced = _Known(after_space)
     cut = re.compile(r"(?<=\S) (?=\S)")
 
     def encode(text: str) -> bytes:
@@ -89,6 +100,19 @@ def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     return encode
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: Callable[[str], bytes], keep_text: bool) -> Iterator[pa.RecordBatch]:
+    """``doc_id, tokens, ids`` of ``doc_id, text``, with the ``text`` if it is kept, in batches of at most ``ROWS_AT_ONCE`` rows."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+            batch = whole.slice(start, ROWS_AT_ONCE)
+            ids = [encoder(text.as_py()) for text in batch.column("text")]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            texts = [batch.column("text")] if keep_text else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens, pa.array(ids, pa.binary()), *texts],
+                                             ["doc_id", "tokens", "ids", "text"][:3 + keep_text])
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = False) -> DataFrame:
     """``doc_id``, ``tokens`` (the token ids) and ``ids`` (the same as little-endian unsigned 32-bit integers) of every row.
 
@@ -104,14 +128,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_text: bool = Fal
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encode" not in kept.value:
             kept.value["encode"] = text_encoder(kept.value["ranks"])
-        encoder = kept.value["encode"]
-        for batch in batches:
-            ids = [encoder(text) for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            texts = [batch.column("text")] if keep_text else []
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens, pa.array(ids, pa.binary()), *texts],
-                                             ["doc_id", "tokens", "ids", "text"][:3 + keep_text])
+        return encode_batches(batches, kept.value["encode"], keep_text)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -58,6 +59,18 @@ def test_byte_bpe_round_trip(spark, ranks):
     assert byte_bpe.encode_texts(documents(spark, []), ranks).collect() == []
 
 
+def test_byte_bpe_encodes_few_rows_at_a_time(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "ROWS_AT_ONCE", 100)
+    texts = ["the cat, the dog", "", "dog. cat"] * 80
+    encode = byte_bpe.text_encoder(ranks)
+    given = [pa.RecordBatch.from_pydict({"doc_id": range(n, n + 120), "text": texts[n:n + 120]}) for n in (0, 120)]
+    found = list(byte_bpe.encode_batches(iter(given), encode, keep_text=True))
+    assert [batch.num_rows for batch in found] == [100, 20, 100, 20]
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert [(row["doc_id"], row["ids"], row["text"]) for row in rows] == [(i, encode(text), text) for i, text in enumerate(texts)]
+    assert all(np.array(row["tokens"], "<u4").tobytes() == row["ids"] for row in rows)
+
+
 def test_byte_bpe_of_a_table(spark, ranks, tmp_path):
     library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = [*ODD, *mixed(50)]
